@@ -64,3 +64,20 @@ def read_microdata(
             raise ValueError("shards needs shard_column")
         df = df.where(F.col(shard_column).isin(list(shards)))
     return nan_as_null(df.select(*columns))
+
+
+def read_table_in_order(spark: SparkSession, data_dir: str, name: str, order_col: str = "_input_order") -> DataFrame:
+    """Read a table with a column giving each row's place in the input.
+
+    The order is (file path, row number within the file), so "the last row in
+    the input wins" can be decided by an aggregation instead of by a sort.
+    """
+    schema = TABLES[name]
+    raw = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    ordered = raw.select(
+        *schema.fieldNames(),
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias(
+            order_col
+        ),
+    )
+    return nan_as_null(ordered)
