@@ -15,10 +15,43 @@ from areastats.functions.numbers import safe_ratio
 from areastats.operators.ordered import running_total, values_at_cumulative
 
 
+# Largest group (in rows) whose median is computed inside one aggregation buffer;
+# bigger groups use the bucketed plans, which never hold a group in one buffer.
+IN_MEMORY_GROUP_LIMIT = 1_000_000
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """Row count of the largest group (a one-number aggregate)."""
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.max("_n")).first()[0] or 0
+
+
+def _weighted_median_in_memory(rows: DataFrame, group: list[str], value: str, weight: str, out: str) -> DataFrame:
+    """Inverted-CDF weighted median from each group's sorted (value, weight) pairs.
+
+    Only for groups of a checked, bounded size: the pairs of a group are held
+    in one buffer and scanned once in ascending order.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col(weight).alias("w"))))
+    per_group = rows.groupBy(*group).agg(pairs.alias("_pairs"), F.sum(weight).alias("_total"))
+    half = F.col("_total") / F.lit(2.0)
+    threshold = half - F.lit(1e-12) * F.abs(half)
+    start = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("ans"))
+
+    def step(acc: Column, p: Column) -> Column:
+        cum = acc["cum"] + p["w"]
+        hit = F.when(cum >= threshold, p["v"].cast("double"))
+        return F.struct(cum.alias("cum"), F.coalesce(acc["ans"], hit).alias("ans"))
+
+    scanned = F.aggregate(F.col("_pairs"), start, step)
+    last = F.element_at(F.col("_pairs"), -1)["v"].cast("double")
+    return per_group.select(*group, F.coalesce(scanned["ans"], last).alias(out))
+
+
 def indicator_flags(df: DataFrame, flags: Mapping[str, Column], within: Column | None = None) -> DataFrame:
     """Add 0/1 columns, 1 where the test (ANDed with ``within``) is true, NULL counting as false."""
     cols = {}
@@ -51,11 +84,15 @@ def weighted_median(
     weight: str,
     method: str = "inverted_cdf",
     out: str | None = None,
+    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Weighted median of ``value`` per group of ``by``.
 
     ``inverted_cdf`` (default): the smallest value whose ascending running weight
-    reaches half the group total.  ``midpoint``: merge equal values, give value i
+    reaches half the group total.  When the largest group has at most
+    ``in_memory_limit`` rows (measured first), each group's sorted (value,
+    weight) pairs are scanned in one aggregation; otherwise, or without a
+    limit, only the value bucket that crosses half the weight is sorted.  ``midpoint``: merge equal values, give value i
     the position (running weight through i - w_i / 2) / total and interpolate
     linearly at 0.5, clamped to the first and last value.  NULL values and
     weights <= 0 are skipped; groups without usable rows give no row.
@@ -64,6 +101,8 @@ def weighted_median(
     group = list(by)
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*group, value, weight)
     if method == "inverted_cdf":
+        if in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
+            return _weighted_median_in_memory(rows, group, value, weight, out)
         targets = rows.groupBy(*group).agg((F.sum(weight) / F.lit(2.0)).alias("target"))
         targets = targets.withColumn("target_id", F.lit(0))
         picked = values_at_cumulative(rows, value, weight, targets, group)
@@ -115,16 +154,31 @@ def weighted_quantiles(
     )
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str | None = None) -> DataFrame:
+
+
+def exact_median(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    out: str | None = None,
+    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
+) -> DataFrame:
     """Plain median per group, the middle pair averaged, NULL values skipped.
 
-    The two middle order statistics come from :func:`values_at_cumulative` with
-    weight 1, so a group is never held in one aggregation buffer.
+    The size of the largest group is measured first (one small aggregate).  Up
+    to ``in_memory_limit`` values per group, Spark's ``median`` runs in one
+    aggregation; beyond it, the two middle order statistics come from
+    :func:`values_at_cumulative` with weight 1, so no group is ever held in one
+    aggregation buffer.  Both give the same exact answer.
     """
     out = out or value
     group = list(by)
     rows = df.where(F.col(value).isNotNull()).select(*group, value)
     counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    if in_memory_limit is not None:
+        largest = counts.agg(F.max("_n")).first()[0] or 0
+        if largest <= in_memory_limit:
+            return rows.groupBy(*group).agg(F.median(value).alias(out))
     targets = counts.select(
         *group,
         F.explode(

@@ -109,3 +109,18 @@ def test_calibration_sums_to_target(spark, sf001):
     out = benefits.calibrate_district_benefits(spark, sf001)
     total = out.agg(F.sum("total_weighted_snap")).collect()[0][0]
     assert total == pytest.approx(benefits.NATIONAL_BENEFIT_TOTAL, rel=1e-12)
+
+
+@pytest.mark.parametrize("limit", [None, 0, 10**6])
+def test_median_paths_agree(spark, odd, limit):
+    """The in-memory and the bucketed median plans give the same answer."""
+    from areastats.operators.weighted import weighted_median
+
+    from areastats.sources.tables import read_table
+
+    hh = benefits.recipient_households(read_table(spark, odd, "households"))
+    got = weighted_median(hh, ["congressional_district_geoid"], "household_market_income", "household_weight",
+                          in_memory_limit=limit)
+    want = duck(odd, benefits_sql.DISTRICT_WEIGHTED_MEDIAN_INCOME)
+    assert_frames_match(spark_pdf(got.withColumnRenamed("household_market_income", "median_household_income")),
+                        want, ["congressional_district_geoid"])
