@@ -88,6 +88,17 @@ def _with_value_buckets(
     return df.withColumn("_b", bucket_from_literals(F.col(order), cut_list))
 
 
+# Most value buckets for a running sum over a whole table (cut points are literals).
+MAX_TABLE_BUCKETS = 2048
+
+
+def _whole_table_buckets(df: DataFrame, at_least: int) -> int:
+    """Buckets for a whole-table running sum: two per shuffle partition, so every
+    task of the final window gets work and none holds more than a small share."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(at_least, min(MAX_TABLE_BUCKETS, 2 * shuffle))
+
+
 def running_total(
     df: DataFrame,
     weight: str | Column,
@@ -107,6 +118,8 @@ def running_total(
     """
     group = list(partition_by)
     w = _as_col(weight)
+    if not group:
+        buckets = _whole_table_buckets(df, buckets)
     x = _with_value_buckets(df.withColumn("_w", w), order, group, buckets, accuracy)
     if tiebreak is not None:
         ties = (
