@@ -91,8 +91,9 @@ def weighted_median(
     ``inverted_cdf`` (default): the smallest value whose ascending running weight
     reaches half the group total.  When the largest group has at most
     ``in_memory_limit`` rows (measured first), each group's sorted (value,
-    weight) pairs are scanned in one aggregation; otherwise, or without a
-    limit, only the value bucket that crosses half the weight is sorted.  ``midpoint``: merge equal values, give value i
+    weight) pairs are scanned in one aggregation (``midpoint``: one window per
+    group); otherwise, or without a limit, the bucketed plans of
+    :mod:`areastats.operators.ordered` run, which never hold a group in one task.  ``midpoint``: merge equal values, give value i
     the position (running weight through i - w_i / 2) / total and interpolate
     linearly at 0.5, clamped to the first and last value.  NULL values and
     weights <= 0 are skipped; groups without usable rows give no row.
@@ -109,7 +110,14 @@ def weighted_median(
         return picked.select(*group, F.col(value).alias(out))
     if method == "midpoint":
         merged = rows.groupBy(*group, value).agg(F.sum(weight).alias("_vw"))
-        ran = running_total(merged, "_vw", value, group, total_col="_total")
+        if in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
+            # Bounded groups: one window per group over its distinct values.
+            upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ran = merged.withColumns(
+                {"running": F.sum("_vw").over(upto), "_total": F.sum("_vw").over(Window.partitionBy(*group))}
+            )
+        else:
+            ran = running_total(merged, "_vw", value, group, total_col="_total")
         pos = ran.withColumn("_p", (F.col("running") - F.col("_vw") / F.lit(2.0)) / F.col("_total"))
         lo_hi = pos.groupBy(*group).agg(
             F.max_by(F.struct(F.col("_p").alias("p"), F.col(value).alias("v")), F.when(F.col("_p") <= 0.5, F.col("_p"))).alias("lo"),

@@ -26,6 +26,7 @@ from areastats.functions.numbers import (
     whole_number_label,
 )
 from areastats.operators.entities import drop_copies, rollup_members
+from areastats.operators.reuse import materialized
 from areastats.operators.weighted import calibrate_to_total, weighted_median, weighted_quantiles
 from areastats.sources.tables import read_table
 
@@ -135,7 +136,20 @@ def district_report(
     target: float = NATIONAL_BENEFIT_TOTAL,
 ) -> DataFrame:
     """The 13-column district report, calibrated to ``target``."""
-    members = household_members(households, persons)
+    # One row per household, read by the totals, the group-size check and the median.
+    members = materialized(
+        household_members(households, persons).select(
+            *DISTRICT_KEYS,
+            "household_weight",
+            "household_market_income",
+            "snap",
+            "recipient",
+            "recipient_members",
+            "under_18",
+            "over_65",
+            "employed",
+        )
+    )
     totals = recipient_totals(members)
     recipients = members.where(_geoid().isNotNull() & F.col("recipient"))
     median = weighted_median(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.numbers import percentage, round_half_even, safe_ratio
 from areastats.operators.changes import current_rows
+from areastats.operators.reuse import materialized
 from areastats.operators.impact import (
     area_stats,
     collapse_categories,
@@ -103,6 +104,8 @@ def impact_by_area(
     """Per (threshold, constituency): count, mean, median, total, revenue and share of households."""
     hit = geocoded_sales(sales, postcodes, constituencies, min_price=min(thresholds))
     hit = explode_thresholds(hit.where(F.col("constituency_name").isNotNull()), "uprated_price", thresholds)
+    # High-value sales are a small share of all sales and are read by several passes.
+    hit = materialized(hit.select("threshold", "constituency_name", "uprated_price"))
     stats = area_stats(hit, ["threshold", "constituency_name"], "uprated_price")
     households = census_households(census, ["constituency_name"])
     joined = stats.join(households, "constituency_name", "left")

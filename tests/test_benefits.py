@@ -124,3 +124,16 @@ def test_median_paths_agree(spark, odd, limit):
     want = duck(odd, benefits_sql.DISTRICT_WEIGHTED_MEDIAN_INCOME)
     assert_frames_match(spark_pdf(got.withColumnRenamed("household_market_income", "median_household_income")),
                         want, ["congressional_district_geoid"])
+
+
+@pytest.mark.parametrize("limit", [None, 10**6])
+def test_midpoint_paths_agree(spark, odd, limit):
+    from areastats.operators.weighted import weighted_median
+    from areastats.sources.tables import read_table
+
+    hh = benefits.recipient_households(read_table(spark, odd, "households"))
+    got = weighted_median(hh, ["congressional_district_geoid"], "household_market_income", "household_weight",
+                          method="midpoint", in_memory_limit=limit)
+    want = duck(odd, benefits_sql.DISTRICT_MEDIAN_INCOME_MIDPOINT)
+    assert_frames_match(spark_pdf(got.withColumnRenamed("household_market_income", "median_household_income")),
+                        want, ["congressional_district_geoid"])
