@@ -148,3 +148,108 @@ SELECT g AS congressional_district_geoid, s AS state_fips, d AS district,
        d IN (0, 1) AND count(*) OVER (PARTITION BY s) = 1 AS is_at_large
 FROM parts
 """
+
+_REPORT_CTE = f"""
+report AS ({DISTRICT_REPORT.replace("WITH ", "SELECT * FROM (WITH ", 1)}))
+"""
+
+STATE_BENEFIT_TOTALS = f"""
+WITH {_REPORT_CTE}
+SELECT state_fips, sum(total_weighted_snap) AS total_weighted_snap, sum(total_weighted_snap) / 1e9 AS snap_billions,
+       sum(snap_population) AS snap_population, CAST(count(*) AS BIGINT) AS districts
+FROM report GROUP BY state_fips
+"""
+
+DISTRICT_SUMMARY_STATS = f"""
+WITH {_REPORT_CTE}
+SELECT CAST(count(*) AS BIGINT) AS districts, sum(one_sum_test) AS total_one_sum, sum(total_weighted_snap) AS total_snap,
+       sum(snap_population) AS total_recipients, avg(pct_under_18) AS avg_pct_under_18,
+       avg(pct_over_65) AS avg_pct_over_65, avg(employment_rate) AS avg_employment_rate,
+       avg(median_household_income) AS avg_median_income, min(total_weighted_snap) AS min_snap,
+       max(total_weighted_snap) AS max_snap, avg(total_weighted_snap) AS mean_snap,
+       CAST(count(*) FILTER (WHERE total_weighted_snap < 1000) AS BIGINT) AS low_snap_districts
+FROM report
+"""
+
+LOW_SPENDING_DISTRICTS = f"""
+WITH {_REPORT_CTE}
+SELECT congressional_district_geoid, state_fips, total_weighted_snap, one_sum_test
+FROM report WHERE total_weighted_snap < 1000
+"""
+
+PER_CAPITA_BENEFIT = f"""
+WITH {_REPORT_CTE},
+a AS (
+  SELECT congressional_district_geoid, state_fips,
+         CASE WHEN snap_population > 0 AND total_weighted_snap IS NOT NULL
+              THEN total_weighted_snap / snap_population ELSE 0.0 END AS annual_per_recipient
+  FROM report
+)
+SELECT congressional_district_geoid, state_fips, annual_per_recipient, annual_per_recipient / 12.0 AS monthly_per_recipient
+FROM a
+"""
+
+_RANKED = """
+WITH {report},
+r AS (
+  SELECT *, row_number() OVER (ORDER BY total_weighted_snap {direction}, congressional_district_geoid) AS rk
+  FROM report WHERE total_weighted_snap IS NOT NULL
+)
+SELECT CAST(rk AS INT) AS rank, congressional_district_geoid, state_fips, total_weighted_snap / 1e6 AS snap_millions,
+       '$' || printf('%.1f', round_even(total_weighted_snap / 1e6 * 10.0, 0) / 10.0) || 'M' AS label
+FROM r WHERE rk <= 10
+"""
+
+TOP_DISTRICTS = _RANKED.format(report=_REPORT_CTE, direction="DESC")
+BOTTOM_DISTRICTS = _RANKED.format(report=_REPORT_CTE, direction="ASC")
+
+SCALE_METRIC = f"""
+WITH {_REPORT_CTE},
+b AS (SELECT min(total_weighted_snap) AS lo, max(total_weighted_snap) AS hi FROM report)
+SELECT congressional_district_geoid, state_fips, total_weighted_snap AS value,
+       CASE WHEN hi <> lo THEN (total_weighted_snap - lo) / (hi - lo) END AS scaled
+FROM report, b
+"""
+
+DISTRICT_REPORT_EXPORT = f"""
+WITH {_REPORT_CTE}
+SELECT *, lpad(CAST(congressional_district_geoid AS VARCHAR), 4, '0') AS geoid_text FROM report
+"""
+
+TOP_STATES = f"""
+WITH {_REPORT_CTE},
+st AS (SELECT state_fips, sum(total_weighted_snap) AS t FROM report GROUP BY 1),
+nm AS (
+  SELECT substr(GEOID, 1, 2) AS s2,
+         coalesce(min(STATENAME) FILTER (WHERE layer = 'districts'), min(NAME) FILTER (WHERE layer = 'delegates')) AS nm
+  FROM hex_shapes GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY t DESC NULLS LAST, state_fips) AS INT) AS rank, state_fips,
+       coalesce(nm, 'Unknown') AS state_name, t / 1e9 AS snap_billions,
+       CASE WHEN t IS NOT NULL THEN '$' || printf('%.2f', round_even(t / 1e9 * 100.0, 0) / 100.0) || 'B' END AS label
+FROM st LEFT JOIN nm ON lpad(CAST(state_fips AS VARCHAR), 2, '0') = nm.s2
+"""
+
+VALIDATE_MICRODATA = """
+WITH hd AS (SELECT DISTINCT * FROM households),
+hv AS (SELECT household_id, count(*) AS versions FROM hd GROUP BY 1),
+pd AS (SELECT DISTINCT * FROM persons),
+checks(check_name, rows) AS (
+  SELECT 'households_repeated_identical', (SELECT count(*) FROM households) - (SELECT count(*) FROM hd)
+  UNION ALL SELECT 'households_conflicting_id', (SELECT count(*) FROM hv WHERE versions > 1)
+  UNION ALL SELECT 'households_null_geoid', (SELECT count(*) FROM households WHERE congressional_district_geoid IS NULL)
+  UNION ALL SELECT 'households_nonpositive_weight',
+    (SELECT count(*) FROM households WHERE household_weight IS NULL OR isnan(household_weight) OR household_weight <= 0)
+  UNION ALL SELECT 'households_bad_income',
+    (SELECT count(*) FROM households WHERE household_market_income IS NULL OR isnan(household_market_income))
+  UNION ALL SELECT 'households_bad_snap', (SELECT count(*) FROM households WHERE snap IS NULL OR isnan(snap))
+  UNION ALL SELECT 'households_without_persons',
+    (SELECT count(DISTINCT household_id) FROM households
+     WHERE household_id NOT IN (SELECT person_household_id FROM persons))
+  UNION ALL SELECT 'persons_repeated_identical', (SELECT count(*) FROM persons) - (SELECT count(*) FROM pd)
+  UNION ALL SELECT 'persons_orphan',
+    (SELECT count(*) FROM persons WHERE person_household_id NOT IN (SELECT household_id FROM households))
+  UNION ALL SELECT 'persons_null_age', (SELECT count(*) FROM persons WHERE age IS NULL OR isnan(age))
+)
+SELECT check_name, CAST(rows AS BIGINT) AS rows FROM checks
+"""

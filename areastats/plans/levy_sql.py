@@ -146,3 +146,25 @@ SELECT CAST(threshold AS BIGINT) AS threshold, region, CAST(count(*) AS BIGINT)
 FROM per LEFT JOIN hx ON per.pcon = hx.gss LEFT JOIN hh ON per.pcon = hh.constituency_code
 GROUP BY 1, 2
 """
+
+SEARCH_CONSTITUENCIES = """
+WITH q(query) AS (VALUES ('an'), ('North'), ('x')),
+hits AS (
+  SELECT query, PCON24CD, PCON24NM,
+         row_number() OVER (PARTITION BY query ORDER BY PCON24NM COLLATE "C", PCON24CD) AS position
+  FROM q JOIN constituencies ON length(query) >= 2 AND contains(lower(PCON24NM), lower(query))
+)
+SELECT query, CAST(position AS INT) AS position, PCON24CD, PCON24NM FROM hits WHERE position <= 5
+"""
+
+LOOKUP_AREAS = f"""
+WITH {_IMPACT},
+keys AS (SELECT gss AS k FROM uk_hexes UNION SELECT n FROM uk_hexes),
+wanted AS (
+  SELECT k AS name FROM keys
+  UNION SELECT c.PCON24NM FROM keys JOIN constituencies c ON c.PCON24CD = keys.k
+)
+SELECT * FROM impact WHERE constituency_name IN (SELECT name FROM wanted)
+"""
+
+

@@ -131,3 +131,15 @@ def test_keyed_json_round_trip(spark, sf001):
             assert (v["pct"] is None and r["pct_households_affected"] is None) or math.isclose(
                 v["pct"], r["pct_households_affected"]
             )
+
+
+@pytest.mark.parametrize("name,sql,key", [
+    ("search_constituencies", levy_sql.SEARCH_CONSTITUENCIES, ["query", "position"]),
+    ("lookup_areas", levy_sql.LOOKUP_AREAS, ["threshold", "constituency_name"]),
+])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_reference_sql(spark, request, which, name, sql, key):
+    data_dir = request.getfixturevalue(which)
+    got = spark_pdf(getattr(levy, name)(spark, data_dir))
+    want = duck(data_dir, sql)
+    assert_frames_match(got, want, key)

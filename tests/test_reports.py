@@ -85,3 +85,30 @@ def test_export_rows(spark, sf001, report):
     got = spark_pdf(benefits.district_report_export(spark, sf001))
     assert list(got.columns) == benefits.REPORT_COLUMNS + ["geoid_text"]
     assert all(len(t) == 4 and int(t) == g for t, g in zip(got.geoid_text, got.congressional_district_geoid))
+
+
+SQL_CASES = [
+    ("state_benefit_totals", "STATE_BENEFIT_TOTALS", ["state_fips"]),
+    ("district_summary_stats", "DISTRICT_SUMMARY_STATS", None),
+    ("low_spending_districts", "LOW_SPENDING_DISTRICTS", ["congressional_district_geoid", "state_fips"]),
+    ("per_capita_benefit", "PER_CAPITA_BENEFIT", ["congressional_district_geoid", "state_fips"]),
+    ("top_districts", "TOP_DISTRICTS", ["rank"]),
+    ("bottom_districts", "BOTTOM_DISTRICTS", ["rank"]),
+    ("scale_metric", "SCALE_METRIC", ["congressional_district_geoid", "state_fips"]),
+    ("district_report_export", "DISTRICT_REPORT_EXPORT", ["congressional_district_geoid", "state_fips"]),
+    ("top_states", "TOP_STATES", ["rank"]),
+    ("validate_microdata", "VALIDATE_MICRODATA", ["check_name"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reports_match_reference_sql(spark, request, which, name, sql, key):
+    from areastats.plans import benefits_sql, checks
+    from tests.oracle import assert_frames_match, duck
+
+    data_dir = request.getfixturevalue(which)
+    job = getattr(checks, name) if name == "validate_microdata" else getattr(benefits, name)
+    got = spark_pdf(job(spark, data_dir))
+    want = duck(data_dir, getattr(benefits_sql, sql))
+    assert_frames_match(got, want, key)
