@@ -27,16 +27,22 @@ def rollup_members(
 ) -> DataFrame:
     """Count members and flagged members per parent, unweighted.
 
-    Copies of a person (equal ``person_key``) count once.  The persons are
-    shuffled once, on the parent key: removing copies on (parent, person) and
-    counting per parent both run on that one partitioning.  NULL tests count as
-    false.
+    Copies of a person (equal ``person_key``) count once; NULL tests count as
+    false.  Flags are evaluated first so only narrow rows move.  Copies are
+    removed on (parent, person), which spreads even one very large parent over
+    many tasks, and the counts per parent are then combined map-side, so a
+    parent holding a large share of all persons never lands whole in one task.
     """
     out_key = out_key or parent_key
-    clustered = persons.repartition(parent_key).dropDuplicates([parent_key, person_key])
+    narrow = persons.select(
+        parent_key,
+        person_key,
+        *[F.coalesce(test, F.lit(False)).alias(name) for name, test in flags.items()],
+    )
+    unique = narrow.dropDuplicates([parent_key, person_key])
     aggs = [F.count(F.lit(1)).alias("members")]
-    aggs += [F.count_if(F.coalesce(test, F.lit(False))).alias(name) for name, test in flags.items()]
-    return clustered.groupBy(F.col(parent_key).alias(out_key)).agg(*aggs)
+    aggs += [F.count_if(F.col(name)).alias(name) for name in flags]
+    return unique.groupBy(F.col(parent_key).alias(out_key)).agg(*aggs)
 
 
 def attach_rollup(parent: DataFrame, rollup: DataFrame, key: str, fill: Mapping[str, object] | None = None) -> DataFrame:

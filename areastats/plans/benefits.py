@@ -4,12 +4,14 @@ and calibrated spending per congressional district, and the reports built on it.
 The table functions take DataFrames; the functions named after a report take
 ``(spark, data_dir)`` and read the ``households`` and ``persons`` tables there.
 
-Plan of :func:`district_report`: persons are shuffled once on their household id
-(copies removed and members counted on that one partitioning), households once
-on their id, and the two meet without another exchange.  Districts are then
-aggregated map-side; the weighted median sorts only the value bucket that holds
-each district's half-way point; the national total for calibration is a window
-over the district table, which has one row per district.
+Plan of :func:`district_report`: persons are reduced to narrow flag rows, copies
+are removed on (household, person) and members are counted per household with
+map-side combining, so even a household id holding a large share of all persons
+is spread over many tasks; the counts meet the households (deduplicated on
+their id) in a co-partitioned join.  The resulting one-row-per-household table
+is written once and read by the district totals (aggregated map-side), the
+group-size check and the weighted median.  The national total for calibration
+is a window over the district table, which has one row per district.
 """
 
 from __future__ import annotations
