@@ -4,9 +4,9 @@ Monthly publications of add / change / delete records land as files; a
 Structured Streaming query reads them in micro-batches and, per batch
 (``foreachBatch``):
 
-1. resolves the batch against the previous version of the current-sales state
-   (latest record per transaction, deletes kept as tombstones), touching only
-   the keys the batch names, and writes the next state version;
+1. resolves the batch against the current-sales state (latest record per
+   transaction, deletes kept as tombstones, partitioned by sale month) for the
+   keys the batch names, and rewrites only the sale months those records fall in;
 2. for each counter, turns the old and new record of every touched key into
    -1 / +1 contributions, adds them to the previous counter version and writes
    the next version plus the rows that changed.
@@ -158,6 +158,42 @@ def monthly_counter(threshold: int = levy.LEVY_THRESHOLDS[0], factor: float = le
 # ------------------------------------------------------------------ batches
 
 
+MONTH = "_sale_month"
+
+
+def _month_of(date: Column) -> Column:
+    """State partition of a record: its sale month, or 'unknown'."""
+    return F.coalesce(F.substring(date, 1, 7), F.lit("unknown"))
+
+
+def state_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Current folder of every sale-month partition of the state (newest complete version having it)."""
+    fs, p = _fs(spark, f"{root}/{STATE}")
+    if not fs.exists(p):
+        return []
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    newest: dict[str, tuple[int, str]] = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.startswith("version-"):
+            continue
+        n = int(name.split("-", 1)[1])
+        if (before is not None and n >= before) or not fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
+            continue
+        for part in fs.listStatus(status.getPath()):
+            month = part.getPath().getName()
+            if part.isDirectory() and month.startswith(f"{MONTH}=") and n > newest.get(month, (-1, ""))[0]:
+                newest[month] = (n, part.getPath().toString())
+    return [path for _, path in sorted(newest.values())]
+
+
+def _read_state(spark: SparkSession, root: str, columns: Sequence[str], before: int | None = None) -> DataFrame | None:
+    paths = state_paths(spark, root, before)
+    if not paths:
+        return None
+    return spark.read.schema(PROPERTY_SALES).parquet(*paths).select(*columns)
+
+
 def apply_batch(
     batch: DataFrame,
     batch_id: int,
@@ -165,25 +201,40 @@ def apply_batch(
     columns: Sequence[str],
     counters: Sequence[Counter] = (),
 ) -> None:
-    """Merge one micro-batch of change records into the versioned state and counters."""
+    """Merge one micro-batch of change records into the state and the counters.
+
+    The state holds the latest record per transaction (deletes as tombstones),
+    partitioned by sale month.  A batch rewrites only the months its resolved
+    records fall in, so a monthly publication, which mostly adds recent sales,
+    rewrites a few partitions instead of the whole table.  A record whose
+    change moved it to another month can leave an older copy behind in its
+    previous month; every reader resolves the state with the same latest-record
+    rule, so the copy never shows.
+    """
     spark = batch.sparkSession
     batch = batch.select(*columns).persist()
     try:
         newest = latest_records(batch, KEY, columns)
         touched = newest.select(KEY)
-        prev_path = latest_version(spark, f"{root}/{STATE}", before=batch_id)
-        if prev_path:
-            prev_state = spark.read.parquet(prev_path)
-            before = prev_state.join(touched, KEY, "left_semi")
-            kept = prev_state.join(touched, KEY, "left_anti")
-        else:
-            before = newest.limit(0)
-            kept = None
-        after = latest_records(before.unionByName(newest), KEY, columns)
-        state = after if kept is None else kept.unionByName(after)
-        state.write.mode("overwrite").parquet(f"{root}/{STATE}/{_version_name(batch_id)}")
+        prev_state = _read_state(spark, root, columns, before=batch_id)
+        before = newest.limit(0) if prev_state is None else latest_records(
+            prev_state.join(touched, KEY, "left_semi"), KEY, columns
+        )
+        after = latest_records(before.unionByName(newest), KEY, columns).withColumn(MONTH, _month_of(F.col("date")))
+        months = [r[0] for r in after.select(MONTH).distinct().collect()]
+        rewrite = after
+        if prev_state is not None and months:
+            kept = (
+                prev_state.withColumn(MONTH, _month_of(F.col("date")))
+                .where(F.col(MONTH).isin(months))
+                .join(touched, KEY, "left_anti")
+            )
+            rewrite = kept.unionByName(after)
+        target = f"{root}/{STATE}/{_version_name(batch_id)}"
+        # Tasks stay split by transaction id; each writes the months it holds, so a busy month is never one task.
+        rewrite.write.mode("overwrite").partitionBy(MONTH).parquet(target)
         for counter in counters:
-            _apply_counter(spark, counter, before, after, batch_id, root)
+            _apply_counter(spark, counter, before, after.drop(MONTH), batch_id, root)
     finally:
         batch.unpersist()
 
@@ -243,11 +294,11 @@ def run_until_caught_up(
 
 
 def current_table(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """The current sales table: newest state version without tombstones."""
-    path = latest_version(spark, f"{root}/{STATE}")
-    if path is None:
+    """The current sales table: latest record per transaction over the state, tombstones dropped."""
+    state = _read_state(spark, root, columns)
+    if state is None:
         return spark.createDataFrame([], PROPERTY_SALES).select(*columns)
-    return spark.read.parquet(path).where(F.col("record_status") != F.lit("D")).select(*columns)
+    return latest_records(state, KEY, columns).where(F.col("record_status") != F.lit("D")).select(*columns)
 
 
 def counter_table(spark: SparkSession, root: str, counter: Counter) -> DataFrame:
