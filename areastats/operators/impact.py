@@ -23,15 +23,6 @@ def uprate(df: DataFrame, col: str, factor: float, out: str) -> DataFrame:
     return df.withColumn(out, F.col(col).cast("double") * F.lit(float(factor)))
 
 
-def raw_price_floor(threshold: float, factor: float) -> int:
-    """A bound on the raw price below which no uprated price can reach ``threshold``.
-
-    ``price * factor >= threshold`` cannot be pushed to the Parquet scan; this
-    slightly loose bound on the stored column can.  The exact test stays.
-    """
-    return int(threshold / factor) - 1
-
-
 def thresholds_met(value: Column, thresholds: Sequence[int]) -> Column:
     """Array of the thresholds that ``value`` is at or above."""
     arr = F.array(*[F.lit(int(t)).cast("bigint") for t in thresholds])

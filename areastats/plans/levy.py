@@ -26,6 +26,7 @@ from areastats.operators.impact import (
     last_by_key,
     postcode_lookup,
     rank_within,
+    uprate,
     uprate_factor,
     with_postcode_key,
 )
@@ -63,8 +64,7 @@ def current_sales(sales: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def sales_of_year(sales: DataFrame, year: str = SALE_YEAR, factor: float = UPRATE_FACTOR) -> DataFrame:
     """Current sales dated in ``year``, with the uprated price and the postcode key."""
     cur = current_sales(sales, SALE_COLUMNS).where(F.col("date").startswith(year))
-    cur = cur.withColumn("uprated_price", F.col("price").cast("double") * F.lit(float(factor)))
-    return with_postcode_key(cur)
+    return with_postcode_key(uprate(cur, "price", factor, "uprated_price"))
 
 
 def constituency_names(constituencies: DataFrame) -> DataFrame:
