@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.numbers import percentage, round_half_even, safe_ratio
 from areastats.operators.changes import current_rows
+from areastats.operators.columns import flat_levy
 from areastats.operators.reuse import materialized
 from areastats.operators.impact import (
     area_stats,
@@ -116,7 +117,7 @@ def impact_by_area(
         "mean_price",
         "median_price",
         "total_value",
-        (F.col("num_sales") * F.lit(amount)).cast("bigint").alias("estimated_annual_revenue"),
+        flat_levy(F.col("num_sales"), amount).alias("estimated_annual_revenue"),
         F.col("total_households").cast("bigint").alias("total_households"),
         percentage(F.col("num_sales"), F.col("total_households"), 3).alias("pct_households_affected"),
     )
@@ -185,7 +186,7 @@ def sensitivity(sales: DataFrame, thresholds: Sequence[int] = SENSITIVITY_THRESH
         "threshold",
         "sales_above",
         F.coalesce(round_half_even(F.col("value_above")), F.lit(0.0)).alias("value_above"),
-        (F.col("sales_above") * F.lit(amount)).cast("bigint").alias("revenue"),
+        flat_levy(F.col("sales_above"), amount).alias("revenue"),
     )
 
 
@@ -209,7 +210,7 @@ def overview(
         "sales_above",
         percentage(F.col("sales_above"), F.col("all_sales")).alias("share_pct"),
         F.coalesce(F.col("areas"), F.lit(0)).cast("bigint").alias("areas"),
-        (F.col("sales_above") * F.lit(amount)).cast("bigint").alias("revenue"),
+        flat_levy(F.col("sales_above"), amount).alias("revenue"),
     ).orderBy("threshold")
 
 
@@ -303,7 +304,7 @@ def regions(
     return rows.groupBy("threshold", "region").agg(
         F.count(F.lit(1)).alias("areas"),
         F.sum("n").cast("bigint").alias("num_sales"),
-        (F.sum("n") * F.lit(amount)).cast("bigint").alias("revenue"),
+        flat_levy(F.sum("n"), amount).alias("revenue"),
         F.sum("total_households").cast("bigint").alias("households"),
     ).select(F.col("threshold").cast("bigint").alias("threshold"), "region", "areas", "num_sales", "revenue", "households")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from areastats.functions.keys import normalize_at_large, parse_int, recode
 from areastats.functions.numbers import fallback_label, safe_ratio
 from areastats.operators import geometry as geo
+from areastats.operators.columns import align_columns, filter_codes, join_metrics, union_layers
 from areastats.plans import benefits, levy
 from areastats.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def hex_layer(hex_shapes: DataFrame) -> DataFrame:
         F.col("NAME").alias("STATENAME"),
         "geometry",
     )
-    stacked = districts.unionByName(capital, allowMissingColumns=True)
+    stacked = union_layers([districts, capital])
     geoid = recode(parse_int(F.col("GEOID")), HEX_ID_RECODES).cast("int")
     return stacked.select(
         "GEOID", geoid.alias("congressional_district_geoid"), "STATEAB", "STATENAME", "CDLABEL", "geometry"
@@ -51,26 +52,19 @@ def hex_layer(hex_shapes: DataFrame) -> DataFrame:
 
 def boundary_layer(district_shapes: DataFrame) -> DataFrame:
     """Geographic district boundaries without territories, with the fields the map reads."""
-    keep = ~F.coalesce(F.col("STATEFP").isin(*TERRITORY_STATE_CODES), F.lit(False))
-    return district_shapes.where(keep).select(
-        "GEOID",
-        F.col("STATEFP").alias("STATE"),
-        F.col("CD118FP").alias("CD"),
-        F.col("GEOID").alias("GEOID_FULL"),
-        F.col("NAMELSAD").alias("NAME"),
-        "geometry",
-    )
-
-
-def _metric_by_district(report: DataFrame, metric: str) -> DataFrame:
-    """One metric value per district id (summed if an id appears under two states)."""
-    return report.groupBy("congressional_district_geoid").agg(F.sum(metric).alias("_metric"))
+    kept = filter_codes(district_shapes, "STATEFP", exclude=TERRITORY_STATE_CODES)
+    return align_columns(
+        kept,
+        keep=["GEOID", "STATEFP", "CD118FP", "GEOID", "NAMELSAD"],
+        rename={"STATEFP": "STATE", "CD118FP": "CD", "NAMELSAD": "NAME"},
+        copy={"geometry": "geometry"},
+    ).toDF("GEOID", "STATE", "CD", "GEOID_FULL", "NAME", "geometry")
 
 
 def district_hex_map(hexes: DataFrame, report: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
     """Hex map rows: metric (0 when missing), 0..1 linear scale, state name, label and shape."""
-    joined = hexes.join(_metric_by_district(report, metric), "congressional_district_geoid", "left")
-    value = F.coalesce(F.col("_metric"), F.lit(0.0))
+    joined = join_metrics(hexes, report, "congressional_district_geoid", metric, out="_metric")
+    value = F.col("_metric")
     every = Window.partitionBy()
     lo, hi = F.min(value).over(every), F.max(value).over(every)
     return joined.select(
@@ -87,12 +81,12 @@ def district_hex_map(hexes: DataFrame, report: DataFrame, metric: str = DEFAULT_
 def district_boundary_map(boundaries: DataFrame, report: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
     """Boundary map rows keyed to report districts; at-large and delegate codes remapped."""
     keyed = boundaries.withColumn("congressional_district_geoid", normalize_at_large(F.col("STATE"), F.col("CD")))
-    joined = keyed.join(_metric_by_district(report, metric), "congressional_district_geoid", "left")
+    joined = join_metrics(keyed, report, "congressional_district_geoid", metric)
     return joined.select(
         "GEOID",
         "congressional_district_geoid",
         fallback_label(F.col("NAME"), F.col("GEOID_FULL")).alias("label"),
-        F.coalesce(F.col("_metric"), F.lit(0.0)).alias("value"),
+        "value",
         "geometry",
     )
 
