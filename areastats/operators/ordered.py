@@ -21,7 +21,7 @@ The cut points shape the work, never the result: answers are exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,46 +154,72 @@ def running_total(
     )
 
 
+# A target given as a rule: the group's total weight (a Column) -> the absolute
+# cumulative weight wanted, e.g. ``lambda total: total / 2`` for a median.
+TargetRule = Callable[[Column], Column]
+
+
 def values_at_cumulative(
     df: DataFrame,
     value: str,
     weight: str | Column,
-    targets: DataFrame,
+    targets: DataFrame | Sequence[TargetRule],
     partition_by: Sequence[str] = (),
     buckets: int = 64,
     accuracy: int = 10000,
 ) -> DataFrame:
     """For each target, the smallest ``value`` whose cumulative weight reaches it.
 
-    ``targets`` has the ``partition_by`` columns, ``target_id`` and ``target``
-    (an absolute cumulative weight).  Rows of ``df`` must have a non-NULL value
-    and a positive weight.  Returns ``partition_by + [target_id, value]``.
+    ``targets`` is either a sequence of rules, each turning a group's total
+    weight into the cumulative weight wanted (``target_id`` is the rule's
+    position), or a DataFrame with the ``partition_by`` columns, ``target_id``
+    and ``target`` (an absolute cumulative weight).  Rules are evaluated on the
+    value histogram, which already holds every group's total, so they cost no
+    extra pass over the rows and no join.  Rows of ``df`` must have a non-NULL
+    value and a positive weight.  Returns ``partition_by + [target_id, value]``.
     """
     group = list(partition_by)
-    whole_table = not group
-    if whole_table:
-        # One constant key keeps the plan uniform; each side of its joins is bounded.
+    by_rule = not isinstance(targets, DataFrame)
+    constant_key = not group and not by_rule
+    if constant_key:
+        # Absolute targets for the whole table: one constant key pairs them with
+        # the histogram; both sides of that pairing are bounded.
         df = df.withColumn("_all", F.lit(0))
         targets = targets.withColumn("_all", F.lit(0))
         group = ["_all"]
+    if not group:
+        buckets = _whole_table_buckets(df, buckets)
     x = _with_value_buckets(
         df.select(*group, value, _as_col(weight).alias("_w")), value, group, buckets, accuracy
     )
     hist = x.groupBy(*group, "_b").agg(F.sum("_w").alias("_t"))
-    upto = Window.partitionBy(*group).orderBy("_b").rowsBetween(_RUN, Window.currentRow)
+    # The histogram has a few rows per group (one table-wide group at most 2 * buckets).
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy("_b").rowsBetween(_RUN, Window.currentRow)
     hist = hist.withColumn("_end", F.sum("_t").over(upto)).withColumn("_start", F.col("_end") - F.col("_t"))
+    if by_rule:
+        total = F.col("_total")
+        wanted = F.array(*[rule(total).cast("double") for rule in targets])
+        joined = hist.withColumn("_total", F.sum("_t").over(whole)).select(
+            *group, "_b", "_start", "_end", F.posexplode(wanted).alias("target_id", "target")
+        )
+    else:
+        joined = targets.join(hist, group)
     threshold = F.col("target") - F.lit(TIE_SLACK) * F.abs(F.col("target"))
 
-    joined = targets.join(hist, group)
-    last_bucket = Window.partitionBy(*group, "target_id")
+    # The crossing bucket: the first whose end reaches the target, else the last one.
+    bucket = F.struct(F.col("_b").alias("b"), F.col("_start").alias("start"))
     crossing = (
-        joined.withColumn("_last", F.max("_b").over(last_bucket))
-        .where((F.col("_end") >= threshold) | (F.col("_b") == F.col("_last")))
-        .groupBy(*group, "target_id", "target")
-        .agg(F.min_by(F.struct("_b", "_start"), F.col("_b")).alias("_x"))
-        .select(*group, "target_id", "target", F.col("_x._b").alias("_b"), F.col("_x._start").alias("_start"))
+        joined.groupBy(*group, "target_id", "target")
+        .agg(
+            F.coalesce(
+                F.min_by(bucket, F.when(F.col("_end") >= threshold, F.col("_b"))),
+                F.max_by(bucket, F.col("_b")),
+            ).alias("_x")
+        )
+        .select(*group, "target_id", "target", F.col("_x.b").alias("_b"), F.col("_x.start").alias("_start"))
     )
-    needed = crossing.select(*group, "_b", "_start").distinct()
+    needed = crossing.select(*group, "_b").distinct()
     values = (
         x.join(needed, [*group, "_b"], "left_semi")
         .groupBy(*group, "_b", value)
@@ -212,4 +238,4 @@ def values_at_cumulative(
             ).alias(value)
         )
     )
-    return picked.drop("_all") if whole_table else picked
+    return picked.drop("_all") if constant_key else picked

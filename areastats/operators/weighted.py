@@ -104,9 +104,7 @@ def weighted_median(
     if method == "inverted_cdf":
         if in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
             return _weighted_median_in_memory(rows, group, value, weight, out)
-        targets = rows.groupBy(*group).agg((F.sum(weight) / F.lit(2.0)).alias("target"))
-        targets = targets.withColumn("target_id", F.lit(0))
-        picked = values_at_cumulative(rows, value, weight, targets, group)
+        picked = values_at_cumulative(rows, value, weight, [lambda total: total / F.lit(2.0)], group)
         return picked.select(*group, F.col(value).alias(out))
     if method == "midpoint":
         merged = rows.groupBy(*group, value).agg(F.sum(weight).alias("_vw"))
@@ -148,20 +146,12 @@ def weighted_quantiles(
     target is sorted, so the cost is close to two aggregations.
     """
     group = list(by)
+    probs = [float(p) for p in probabilities]
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*group, value, weight)
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    targets = (
-        rows.groupBy(*group)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*group, F.posexplode(probs).alias("target_id", "p"), "_total")
-        .withColumn("target", F.col("p") * F.col("_total"))
-    )
-    picked = values_at_cumulative(rows, value, weight, targets.drop("_total", "p"), group)
-    return picked.join(targets.select(*group, "target_id", "p"), [*group, "target_id"]).select(
-        *group, "p", value
-    )
-
-
+    rules = [lambda total, p=p: total * F.lit(p) for p in probs]
+    picked = values_at_cumulative(rows, value, weight, rules, group)
+    p_of = F.array(*[F.lit(p) for p in probs])[F.col("target_id")]
+    return picked.select(*group, p_of.alias("p"), value)
 
 
 def exact_median(
@@ -187,16 +177,10 @@ def exact_median(
         largest = counts.agg(F.max("_n")).first()[0] or 0
         if largest <= in_memory_limit:
             return rows.groupBy(*group).agg(F.median(value).alias(out))
-    targets = counts.select(
-        *group,
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("target_id"), F.floor((F.col("_n") + 1) / 2).cast("double").alias("target")),
-                F.struct(F.lit(1).alias("target_id"), (F.floor(F.col("_n") / 2) + 1).cast("double").alias("target")),
-            )
-        ).alias("_t"),
-    ).select(*group, "_t.target_id", "_t.target")
-    picked = values_at_cumulative(rows, value, F.lit(1.0), targets, group)
+    # With weight 1 the total is the row count n; the middle pair is at ranks
+    # floor((n + 1) / 2) and floor(n / 2) + 1 (the same rank when n is odd).
+    middle = [lambda n: F.floor((n + 1) / 2), lambda n: F.floor(n / 2) + 1]
+    picked = values_at_cumulative(rows, value, F.lit(1.0), middle, group)
     return picked.groupBy(*group).agg(F.avg(value).alias(out))
 
 
