@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.numbers import safe_ratio
-from areastats.operators.ordered import running_total, values_at_cumulative
+from areastats.operators.ordered import TIE_SLACK, running_total, values_at_cumulative
 
 
 # Largest group (in rows) whose median is computed inside one aggregation buffer;
@@ -139,15 +139,36 @@ def weighted_quantiles(
     weight: str,
     probabilities: Sequence[float],
     by: Sequence[str] = (),
+    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Weighted quantiles: for each p, the smallest value whose running weight reaches p * total.
 
-    Returns ``by + ['p', value]``.  Only the value bucket that crosses each
-    target is sorted, so the cost is close to two aggregations.
+    Returns ``by + ['p', value]``.  With groups whose largest (measured first)
+    has at most ``in_memory_limit`` rows, one window per group runs over the
+    group's distinct values and one aggregation picks every level.  Otherwise,
+    and always for a whole table, only the value bucket that crosses each
+    target is sorted, so the cost is close to two aggregations and no group is
+    held in one task.  Both give the same exact answer.
     """
     group = list(by)
     probs = [float(p) for p in probabilities]
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*group, value, weight)
+    if group and in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
+        merged = rows.groupBy(*group, value).agg(F.sum(weight).alias("_vw"))
+        upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ran = merged.withColumns(
+            {"_cum": F.sum("_vw").over(upto), "_total": F.sum("_vw").over(Window.partitionBy(*group))}
+        )
+
+        def at(p: float):
+            target = F.col("_total") * F.lit(p)
+            reached = F.col("_cum") >= target - F.lit(TIE_SLACK) * F.abs(target)
+            return F.coalesce(F.min(F.when(reached, F.col(value))), F.max(F.col(value)))
+
+        picked = ran.groupBy(*group).agg(
+            F.array(*[F.struct(F.lit(p).alias("p"), at(p).alias(value)) for p in probs]).alias("_q")
+        )
+        return picked.select(*group, F.inline("_q"))
     rules = [lambda total, p=p: total * F.lit(p) for p in probs]
     picked = values_at_cumulative(rows, value, weight, rules, group)
     p_of = F.array(*[F.lit(p) for p in probs])[F.col("target_id")]

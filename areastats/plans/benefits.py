@@ -206,10 +206,35 @@ def approx_median_income_by_district(households: DataFrame) -> DataFrame:
         "household_weight",
         [0.5],
         by=["congressional_district_geoid"],
+        in_memory_limit=None,
     )
     return q.select("congressional_district_geoid", F.col("household_market_income").alias("median_household_income"))
 
 
+# Quantile levels of the district income deciles.
+DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def income_deciles_by_district(households: DataFrame, probabilities=DECILES) -> DataFrame:
+    """Weighted deciles of recipient household market income per district.
+
+    The distribution behind the report's median column: for each p, the
+    smallest income whose ascending running weight reaches p of the district's
+    recipient weight (the median's rule at other levels).  Same households as
+    the median: copies removed, recipients with a district id, a known income
+    and a positive weight.  Exact, from a value histogram and a sort of only
+    the buckets that cross a target, so no district is held in one task.
+    """
+    q = weighted_quantiles(
+        recipient_households(households),
+        "household_market_income",
+        "household_weight",
+        probabilities,
+        by=["congressional_district_geoid"],
+    )
+    return q.select("congressional_district_geoid", "p", F.col("household_market_income").alias("income"))
+
+
 def calibrated_district_benefits(households: DataFrame, target: float = NATIONAL_BENEFIT_TOTAL) -> DataFrame:
     """Weighted benefit dollars per district, scaled to sum to ``target``."""
     raw = (
@@ -434,6 +459,11 @@ def approx_district_median_income(spark: SparkSession, data_dir: str) -> DataFra
     return approx_median_income_by_district(read_table(spark, data_dir, "households"))
 
 
+def district_income_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted deciles of recipient household income per district."""
+    return income_deciles_by_district(read_table(spark, data_dir, "households"))
+
+
 def calibrate_district_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
     """District benefit dollars scaled to the national total."""
     return calibrated_district_benefits(read_table(spark, data_dir, "households"))

@@ -253,3 +253,16 @@ checks(check_name, rows) AS (
 )
 SELECT check_name, CAST(rows AS BIGINT) AS rows FROM checks
 """
+
+# Weighted deciles of recipient household income per district: for each p the smallest
+# income whose running weight reaches p of the district total.
+DISTRICT_INCOME_DECILES = f"""
+WITH {_CLEAN},
+{_MEDIAN.format(keys="geoid")},
+ps(p) AS (VALUES (0.1::DOUBLE), (0.2::DOUBLE), (0.3::DOUBLE), (0.4::DOUBLE), (0.5::DOUBLE),
+                 (0.6::DOUBLE), (0.7::DOUBLE), (0.8::DOUBLE), (0.9::DOUBLE))
+SELECT geoid AS congressional_district_geoid, p,
+       min(income) FILTER (WHERE cum >= p * total - 1e-12 * abs(p * total)) AS income
+FROM med_run CROSS JOIN ps
+GROUP BY 1, 2
+"""

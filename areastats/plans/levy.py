@@ -62,9 +62,11 @@ def current_sales(sales: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return current_rows(sales, "transaction_id", columns)
 
 
-def sales_of_year(sales: DataFrame, year: str = SALE_YEAR, factor: float = UPRATE_FACTOR) -> DataFrame:
+def sales_of_year(
+    sales: DataFrame, year: str = SALE_YEAR, factor: float = UPRATE_FACTOR, columns: Sequence[str] = SALE_COLUMNS
+) -> DataFrame:
     """Current sales dated in ``year``, with the uprated price and the postcode key."""
-    cur = current_sales(sales, SALE_COLUMNS).where(F.col("date").startswith(year))
+    cur = current_sales(sales, columns).where(F.col("date").startswith(year))
     return with_postcode_key(uprate(cur, "price", factor, "uprated_price"))
 
 
@@ -309,6 +311,43 @@ def regions(
     ).select(F.col("threshold").cast("bigint").alias("threshold"), "region", "areas", "num_sales", "revenue", "households")
 
 
+def impact_by_region_and_type(
+    sales: DataFrame,
+    postcodes: DataFrame,
+    hexes: DataFrame,
+    thresholds: Sequence[int] = LEVY_THRESHOLDS,
+    amount: int = LEVY_AMOUNT,
+) -> DataFrame:
+    """Per (threshold, map region, property type): areas hit, sales, mean uprated price and revenue.
+
+    Shows which kinds of homes carry the levy in each part of the country.
+    Sales are matched to a constituency code through the postcode lookup and
+    to a region through the hex layout (NULL region when the code has no cell).
+    One aggregation with map-side combining; the distinct-area count is a
+    second level over (group, code) pairs, never a list of codes per group.
+    """
+    s = sales_of_year(sales, columns=[*SALE_COLUMNS, "property_type"])
+    s = s.where(F.col("uprated_price") >= F.lit(float(min(thresholds))))
+    matched = geocode(s, postcode_lookup(postcodes)).where(F.col("pcon").isNotNull())
+    hit = explode_thresholds(matched, "uprated_price", thresholds)
+    region_of = hexes.dropDuplicates(["gss"]).select(F.col("gss").alias("pcon"), "region")
+    rows = hit.join(region_of, "pcon", "left")
+    out = rows.groupBy("threshold", "region", "property_type").agg(
+        F.count_distinct("pcon").alias("areas"),
+        F.count(F.lit(1)).alias("num_sales"),
+        F.avg("uprated_price").alias("_mean"),
+    )
+    return out.select(
+        F.col("threshold").cast("bigint").alias("threshold"),
+        "region",
+        "property_type",
+        F.col("areas").cast("bigint").alias("areas"),
+        "num_sales",
+        round_half_even(F.col("_mean")).alias("mean_price"),
+        flat_levy(F.col("num_sales"), amount).alias("revenue"),
+    )
+
+
 def search_names(names: DataFrame, queries: Sequence[str], limit: int = 5, min_length: int = 2) -> DataFrame:
     """Case-insensitive substring search; the first ``limit`` names per query in binary order.
 
@@ -467,6 +506,11 @@ def regional_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions(*_t(spark, data_dir, "property_sales", "postcodes", "household_census", "uk_hexes"))
 
 
+def threshold_impact_by_region_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levy impact per map region and property type."""
+    return impact_by_region_and_type(*_t(spark, data_dir, "property_sales", "postcodes", "uk_hexes"))
+
+
 # Search strings of the name search report.
 DEFAULT_SEARCHES = ("an", "North", "x")
 

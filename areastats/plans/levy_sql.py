@@ -168,3 +168,20 @@ SELECT * FROM impact WHERE constituency_name IN (SELECT name FROM wanted)
 """
 
 
+
+# Levy impact per (threshold, region, property type): sales matched to a constituency code,
+# regions from the hex layout (NULL when a code has no cell).
+THRESHOLD_IMPACT_BY_REGION_AND_TYPE = f"""
+WITH {_SALES},
+hx AS (SELECT DISTINCT gss, region FROM uk_hexes),
+hit AS (
+  SELECT thr.threshold, geo.pcon, geo.uprated, cur.property_type
+  FROM geo JOIN thr ON geo.uprated >= thr.threshold JOIN cur USING (transaction_id)
+  WHERE geo.pcon IS NOT NULL
+)
+SELECT CAST(threshold AS BIGINT) AS threshold, region, property_type,
+       CAST(count(DISTINCT pcon) AS BIGINT) AS areas, CAST(count(*) AS BIGINT) AS num_sales,
+       round_even(avg(uprated), 0) AS mean_price, CAST(count(*) * 2000 AS BIGINT) AS revenue
+FROM hit LEFT JOIN hx ON hit.pcon = hx.gss
+GROUP BY 1, 2, 3
+"""

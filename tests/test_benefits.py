@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from areastats.operators.weighted import weighted_quantiles
 from areastats.plans import benefits, benefits_sql
 from areastats.sources import schemas
 from tests.oracle import assert_frames_match, duck, spark_pdf
@@ -19,6 +20,7 @@ CASES = [
     (benefits.calibrate_district_benefits, benefits_sql.CALIBRATE_DISTRICT_BENEFITS, ["congressional_district_geoid"]),
     (benefits.districts_with_recipients, benefits_sql.DISTRICTS_WITH_RECIPIENTS, ["congressional_district_geoid"]),
     (benefits.district_geoid_keys, benefits_sql.DISTRICT_GEOID_KEYS, ["congressional_district_geoid"]),
+    (benefits.district_income_deciles, benefits_sql.DISTRICT_INCOME_DECILES, ["congressional_district_geoid", "p"]),
 ]
 
 
@@ -137,3 +139,33 @@ def test_midpoint_paths_agree(spark, odd, limit):
     want = duck(odd, benefits_sql.DISTRICT_MEDIAN_INCOME_MIDPOINT)
     assert_frames_match(spark_pdf(got.withColumnRenamed("household_market_income", "median_household_income")),
                         want, ["congressional_district_geoid"])
+
+
+def test_income_deciles_known_answer(spark):
+    # Recipients weigh 1, 1, 2 and 6 at incomes 10, 20, 30 and 40: running weight 1, 2, 4, 10 of 10.
+    # A non-recipient, a zero weight, a missing income and a repeated household are left out or counted once.
+    households = spark.createDataFrame(
+        [
+            (1, 1.0, 601, 6, 10.0, 5.0),
+            (2, 1.0, 601, 6, 20.0, 5.0),
+            (3, 2.0, 601, 6, 30.0, 5.0),
+            (3, 2.0, 601, 6, 30.0, 5.0),
+            (4, 6.0, 601, 6, 40.0, 5.0),
+            (5, 9.0, 601, 6, 1.0, 0.0),
+            (6, 0.0, 601, 6, 2.0, 5.0),
+            (7, 3.0, 601, 6, None, 5.0),
+        ],
+        schemas.HOUSEHOLDS,
+    )
+    want = {0.1: 10.0, 0.2: 20.0, 0.3: 30.0, 0.4: 30.0, 0.5: 40.0, 0.6: 40.0, 0.7: 40.0, 0.8: 40.0, 0.9: 40.0}
+    got = {round(r["p"], 1): r["income"] for r in benefits.income_deciles_by_district(households).collect()}
+    assert got == want
+    bucketed = weighted_quantiles(
+        benefits.recipient_households(households),
+        "household_market_income",
+        "household_weight",
+        benefits.DECILES,
+        by=["congressional_district_geoid"],
+        in_memory_limit=None,
+    )
+    assert {round(r["p"], 1): r["household_market_income"] for r in bucketed.collect()} == want

@@ -26,6 +26,11 @@ CASES = [
     (levy.census_household_totals, levy_sql.CENSUS_HOUSEHOLD_TOTALS, ["constituency_code", "constituency_name"]),
     (levy.load_postcode_lookup, levy_sql.LOAD_POSTCODE_LOOKUP, ["pcds", "pcon"]),
     (levy.regional_impact, levy_sql.REGIONAL_IMPACT, ["threshold", "region"]),
+    (
+        levy.threshold_impact_by_region_and_type,
+        levy_sql.THRESHOLD_IMPACT_BY_REGION_AND_TYPE,
+        ["threshold", "region", "property_type"],
+    ),
 ]
 
 

@@ -69,11 +69,16 @@ def test_weighted_quantiles_property(spark, rows):
     df = spark.createDataFrame([(g, float(v), float(w)) for g, v, w in rows], "g int, v double, w double")
     probs = [0.1, 0.5, 0.9]
     got = {(r["g"], round(r["p"], 2)): r["v"] for r in weighted_quantiles(df, "v", "w", probs, by=["g"]).collect()}
+    bucketed = {
+        (r["g"], round(r["p"], 2)): r["v"]
+        for r in weighted_quantiles(df, "v", "w", probs, by=["g"], in_memory_limit=None).collect()
+    }
     for g in {r[0] for r in rows}:
         vals = [float(v) for gg, v, _ in rows if gg == g]
         ws = [float(w) for gg, _, w in rows if gg == g]
         for p in probs:
             assert got[(g, p)] == _brute_weighted_quantile(vals, ws, p)
+            assert bucketed[(g, p)] == _brute_weighted_quantile(vals, ws, p)
     med = {r[0]: r[1] for r in weighted_median(df, ["g"], "v", "w", in_memory_limit=None).collect()}
     med_mem = {r[0]: r[1] for r in weighted_median(df, ["g"], "v", "w").collect()}
     assert med == med_mem
