@@ -101,12 +101,12 @@ def write_quarantine(households: DataFrame, persons: DataFrame, path: str) -> No
     orphan_persons(households, persons).write.mode("overwrite").parquet(f"{base}/persons")
 
 
-def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its schema and its values as stored (NaN kept, so checks can see it)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def validate_microdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten microdata checks over the household and person tables as stored."""
-    return microdata_checks(_raw(spark, data_dir, "households"), _raw(spark, data_dir, "persons"))
+    return microdata_checks(read_as_stored(spark, data_dir, "households"), read_as_stored(spark, data_dir, "persons"))
 

@@ -78,11 +78,12 @@ def write_csv(
     """Sorted CSV with a header; one file per ``partition_by`` value, or one file in all.
 
     For report-sized tables (one row per area).  Rows of a partition value are
-    brought to one task and sorted there.
+    brought to one task and sorted there, partition column first: the
+    partitioned writer needs that order and would otherwise sort again by the
+    partition column alone, losing the report order.
     """
-    writer_df = df
     if partition_by is not None:
-        writer_df = df.repartition(partition_by).sortWithinPartitions(*order_by)
+        writer_df = df.repartition(partition_by).sortWithinPartitions(partition_by, *order_by)
         writer = writer_df.write.partitionBy(partition_by)
     elif single_file:
         writer = df.repartition(1).sortWithinPartitions(*order_by).write
