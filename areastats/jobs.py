@@ -36,13 +36,11 @@ def _print_rows(title: str, df: DataFrame) -> None:
 
 
 def district_report(spark: SparkSession, data: str, out: str) -> None:
-    """Write the district report CSV (by state, then district) and print its national totals."""
+    """Write the district report CSV and its positional export (by state, then district); print national totals."""
     report = materialized(benefits.benefits_by_district(spark, data))
-    files.write_csv(
-        report,
-        f"{out}/district_report",
-        [F.col("state_fips").asc_nulls_last(), F.col("congressional_district_geoid").asc_nulls_last()],
-    )
+    order = [F.col("state_fips").asc_nulls_last(), F.col("congressional_district_geoid").asc_nulls_last()]
+    files.write_csv(report, f"{out}/district_report", order)
+    files.write_csv(benefits.export_rows(report), f"{out}/district_report_export", order)
     _print_rows(
         "District report totals:",
         benefits.summary_stats(report).select("districts", "total_one_sum", "total_snap", "total_recipients"),

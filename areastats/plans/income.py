@@ -178,8 +178,9 @@ def income_bands(
 ) -> DataFrame:
     """Weighted recipients and benefit dollars per band of gross income ratio.
 
-    A band is named by its lower edge ``floor(ratio / width) * width`` (for the
-    default width, ``floor(ratio * 10) / 10``); a missing ratio is its own band.
+    A band is named by its lower edge ``floor(ratio * n) / n`` with ``n = 1 / width``
+    bands per unit (``floor(ratio * 10) / 10`` by default; multiplying, not
+    dividing by the width, keeps 0.3 in band 0.3); a missing ratio is its own band.
     """
     rows = _persons_and_units(person_month, unit_month, period)
     steps = round(1 / width)

@@ -25,6 +25,9 @@ def test_district_report_job(spark, sf0001, scratch_dir, capsys):
     keys = [(int(r[1]), int(r[0])) for r in written.select("congressional_district_geoid", "state_fips").collect()]
     assert keys == sorted(keys)
     assert len(keys) == benefits.benefits_by_district(spark, sf0001).count()
+    export = _csv(spark, f"{scratch_dir}/district_report_export")
+    assert export.columns == benefits.REPORT_COLUMNS + ["geoid_text"]
+    assert [r["geoid_text"] for r in export.collect()] == [f"{g:04d}" for _, g in keys]
     printed = capsys.readouterr().out
     assert "total_one_sum=" in printed and "under 1000:" in printed
 
