@@ -292,6 +292,33 @@ def state_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def state_profile(report: DataFrame) -> DataFrame:
+    """District report rolled up to states, with rates taken from the summed counts.
+
+    Counts, household weight and calibrated spending are summed over a state's
+    districts; the shares of children, elderly and employed recipients are
+    then 100 * summed count / summed recipients (rounded half-even to one
+    decimal, NULL without recipients), so a large district weighs more than a
+    small one, unlike a plain mean of district rates.
+    """
+    counts = ["snap_population", "snap_under_18", "snap_over_65", "snap_employed", "household_weight"]
+    totals = report.groupBy("state_fips").agg(
+        F.count(F.lit(1)).alias("districts"),
+        *[F.sum(c).alias(c) for c in counts],
+        F.sum("total_weighted_snap").alias("total_weighted_snap"),
+    )
+    pop = F.col("snap_population")
+    return totals.select(
+        "state_fips",
+        "districts",
+        *counts,
+        "total_weighted_snap",
+        percentage(F.col("snap_under_18"), pop, 1).alias("pct_under_18"),
+        percentage(F.col("snap_over_65"), pop, 1).alias("pct_over_65"),
+        percentage(F.col("snap_employed"), pop, 1).alias("employment_rate"),
+    )
+
+
 def summary_stats(report: DataFrame, floor: float = 1000.0) -> DataFrame:
     """One-row national summary; means over districts are plain, not weighted."""
     snap = F.col("total_weighted_snap")
@@ -479,6 +506,11 @@ def districts_with_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipient_districts(read_table(spark, data_dir, "households"))
 
 
+def state_recipient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipients, demographics and spending per state, rates from summed counts."""
+    return state_profile(_report(spark, data_dir))
+
+
 def district_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row national summary of the district report."""
     return summary_stats(_report(spark, data_dir))

@@ -266,3 +266,20 @@ SELECT geoid AS congressional_district_geoid, p,
 FROM med_run CROSS JOIN ps
 GROUP BY 1, 2
 """
+
+# District report summed to states; shares recomputed from the summed counts.
+STATE_RECIPIENT_PROFILE = f"""
+WITH {_REPORT_CTE},
+st AS (
+  SELECT state_fips, CAST(count(*) AS BIGINT) AS districts,
+         sum(snap_population) AS snap_population, sum(snap_under_18) AS snap_under_18,
+         sum(snap_over_65) AS snap_over_65, sum(snap_employed) AS snap_employed,
+         sum(household_weight) AS household_weight, sum(total_weighted_snap) AS total_weighted_snap
+  FROM report GROUP BY state_fips
+)
+SELECT *,
+       round_even(snap_under_18 / nullif(snap_population, 0) * 100.0 * 10.0, 0) / 10.0 AS pct_under_18,
+       round_even(snap_over_65 / nullif(snap_population, 0) * 100.0 * 10.0, 0) / 10.0 AS pct_over_65,
+       round_even(snap_employed / nullif(snap_population, 0) * 100.0 * 10.0, 0) / 10.0 AS employment_rate
+FROM st
+"""

@@ -89,6 +89,7 @@ def test_export_rows(spark, sf001, report):
 
 SQL_CASES = [
     ("state_benefit_totals", "STATE_BENEFIT_TOTALS", ["state_fips"]),
+    ("state_recipient_profile", "STATE_RECIPIENT_PROFILE", ["state_fips"]),
     ("district_summary_stats", "DISTRICT_SUMMARY_STATS", None),
     ("low_spending_districts", "LOW_SPENDING_DISTRICTS", ["congressional_district_geoid", "state_fips"]),
     ("per_capita_benefit", "PER_CAPITA_BENEFIT", ["congressional_district_geoid", "state_fips"]),
