@@ -65,6 +65,28 @@ def union_layers(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def left_lookup(
+    facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, columns: Sequence[str]
+) -> DataFrame:
+    """Left join of facts to a lookup on a text key: every fact kept, lookup ``columns`` added.
+
+    A key found several times in the lookup gives a row per match; a fact whose
+    key is NULL or unmatched gets NULLs.  In a shuffled join all facts with a
+    NULL key would land in the NULL key's one partition, so their join key is
+    replaced by a hash of the row, spreading them over every partition, and
+    the join condition refuses them.  Facts are computed once (one join, no
+    split and union).  The planner broadcasts the lookup when its measured
+    size allows.
+    """
+    picked = lookup.select(F.col(lookup_key).alias("_lookup_key"), *[F.col(c) for c in columns])
+    has_key = F.col(fact_key).isNotNull()
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string")
+    spread = F.coalesce(F.col(fact_key).cast("string"), F.concat(F.lit("\u0000"), row_hash))
+    x = facts.withColumns({"_join_key": spread, "_has_key": has_key})
+    joined = x.join(picked, (x["_join_key"] == picked["_lookup_key"]) & x["_has_key"], "left")
+    return joined.select(*[x[c] for c in facts.columns], *[picked[c] for c in columns])
+
+
 def attach_labels(
     df: DataFrame, labels: DataFrame, key: str, label_key: str, label: str, out: str, default: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.keys import normalize_key
 from areastats.functions.numbers import round_half_even
+from areastats.operators.columns import left_lookup
 from areastats.operators.weighted import exact_median
 
 
@@ -48,14 +49,11 @@ def geocode(
 ) -> DataFrame:
     """Attach the area of every fact through its key; a key in several areas gives a row per area.
 
-    Facts without a key cannot match, so they skip the join instead of piling
-    into one shuffle partition; every fact is kept.  The join strategy is left
-    to the planner: the lookup is broadcast only when its measured size allows.
+    Every fact is kept; facts without a key or without a match get a NULL
+    area.  Facts without a key are spread over all partitions instead of
+    piling into the NULL key's one (see :func:`left_lookup`).
     """
-    keyed = lookup.select(F.col(lookup_key).alias(fact_key), F.col(area))
-    with_key = facts.where(F.col(fact_key).isNotNull()).join(keyed, fact_key, "left")
-    without_key = facts.where(F.col(fact_key).isNull()).withColumn(area, F.lit(None).cast("string"))
-    return with_key.unionByName(without_key)
+    return left_lookup(facts, lookup, fact_key, lookup_key, [area])
 
 
 def with_postcode_key(df: DataFrame, postcode: str = "postcode", out: str = "postcode_key") -> DataFrame:

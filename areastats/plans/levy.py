@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.numbers import percentage, round_half_even, safe_ratio
 from areastats.operators.changes import current_rows
-from areastats.operators.columns import flat_levy
+from areastats.operators.columns import flat_levy, left_lookup
 from areastats.operators.reuse import materialized
 from areastats.operators.impact import (
     area_stats,
@@ -77,10 +77,9 @@ def constituency_names(constituencies: DataFrame) -> DataFrame:
 
 def named_areas(geocoded: DataFrame, constituencies: DataFrame) -> DataFrame:
     """Add ``constituency_name`` to geocoded rows (NULL when the code has no name)."""
-    names = constituency_names(constituencies).select(
-        F.col("PCON24CD").alias("pcon"), F.col("PCON24NM").alias("constituency_name")
-    )
-    return geocoded.join(names, "pcon", "left")
+    names = constituency_names(constituencies).select("PCON24CD", F.col("PCON24NM").alias("constituency_name"))
+    # Unmatched sales (NULL code) are spread over all partitions rather than sharing one.
+    return left_lookup(geocoded, names, "pcon", "PCON24CD", ["constituency_name"])
 
 
 def geocoded_sales(sales: DataFrame, postcodes: DataFrame, constituencies: DataFrame, min_price: float | None = None) -> DataFrame:

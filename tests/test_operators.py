@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from areastats.operators.columns import left_lookup
 from areastats.operators.ordered import running_total, values_at_cumulative
 from areastats.operators.weighted import exact_median, weighted_median, weighted_quantiles
 
@@ -98,3 +99,31 @@ def test_repartitioning_changes_nothing(spark):
     b = running_total(df.repartition(13, "v"), "w", "v", tiebreak="id").select("id", "running")
     joined = a.join(b.withColumnRenamed("running", "r2"), "id")
     assert joined.where(F.abs(F.col("running") - F.col("r2")) > 1e-9).count() == 0
+
+
+def test_left_lookup_keeps_every_fact_and_spreads_null_keys(spark):
+    facts = spark.createDataFrame(
+        [(i, None if i % 3 == 0 else f"k{i % 7}") for i in range(3000)], "id long, key string"
+    )
+    lookup = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k2", "c"), (None, "z")], "key string, area string")
+    keys = {}
+    for k, a in [("k1", "a"), ("k1", "b"), ("k2", "c")]:
+        keys.setdefault(k, []).append(a)
+    want = sorted(
+        (i, k, a)
+        for i, k in [(i, None if i % 3 == 0 else f"k{i % 7}") for i in range(3000)]
+        for a in (keys.get(k) or [None])
+    )
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = left_lookup(facts, lookup, "key", "key", ["area"])
+        got = sorted((r["id"], r["key"], r["area"]) for r in joined.collect())
+        parts = joined.where(F.col("key").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want
+    assert parts > 1

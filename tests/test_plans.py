@@ -48,3 +48,44 @@ def test_curve_window_is_partitioned(spark, sf001):
     for line in row_windows:
         spec = line.split("windowspecdefinition(", 1)[1]
         assert spec.startswith("_b#") and ", _s#" in spec
+
+
+def _report_jobs():
+    from areastats.plans import checks, maps
+
+    names = {
+        benefits: [
+            "benefits_by_district", "district_income_deciles", "approx_district_median_income",
+            "state_recipient_profile", "league_tables", "top_states",
+        ],
+        income: [
+            "benefits_by_income", "recipient_income_curve", "benefit_income_curve",
+            "approx_income_ratio_quantiles", "income_band_totals",
+        ],
+        levy: [
+            "threshold_impact", "threshold_overview", "regional_impact", "threshold_impact_by_region_and_type",
+            "postcode_match_report", "lookup_areas", "search_constituencies", "sales_concentration",
+        ],
+        maps: ["district_map_layer", "constituency_map_layer", "map_join_coverage", "fit_boundaries_to_viewport"],
+        checks: ["validate_microdata"],
+    }
+    return [getattr(module, n) for module, ns in names.items() for n in ns]
+
+
+@pytest.mark.parametrize("job", _report_jobs(), ids=lambda j: j.__name__)
+def test_no_pairing_joins(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    for op in ("BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert op not in plan
+
+
+def test_impact_scans_sales_once(spark, sf001):
+    from areastats.operators.impact import explode_thresholds
+    from areastats.sources.tables import read_table
+
+    sales, postcodes, names = (read_table(spark, sf001, t) for t in ("property_sales", "postcodes", "constituencies"))
+    hit = levy.geocoded_sales(sales, postcodes, names, min_price=min(levy.LEVY_THRESHOLDS))
+    exploded = explode_thresholds(hit, "uprated_price", levy.LEVY_THRESHOLDS)
+    assert len(re.findall(r"FileScan parquet [^\n]*property_sales", _plan(exploded))) == 1
+    # The report itself reads the high-value rows written once to the checkpoint folder.
+    assert "property_sales" not in _plan(levy.threshold_impact(spark, sf001))
