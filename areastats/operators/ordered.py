@@ -37,6 +37,24 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, so a NULL group is a group like any other.
+
+    The result has the keys once (from the left) and every other column of both
+    sides; a semi join keeps the left columns only.
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = eq if cond is None else cond & eq
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def _probabilities(buckets: int) -> list[float]:
     return [i / buckets for i in range(1, buckets)]
 
@@ -78,7 +96,7 @@ def _with_value_buckets(
     if partition_by:
         cuts = df.groupBy(*partition_by).agg(_cuts(F.col(order), buckets, accuracy).alias("_cuts"))
         return (
-            df.join(cuts, partition_by)
+            _join(df, cuts, partition_by)
             .withColumn("_b", bucket_from_array(F.col(order), F.col("_cuts")))
             .drop("_cuts")
         )
@@ -127,7 +145,7 @@ def running_total(
             .groupBy(*group, "_b")
             .agg(_cuts(F.col(tiebreak), buckets, accuracy).alias("_tcuts"))
         )
-        x = x.join(ties, [*group, "_b"], "left").withColumn(
+        x = _join(x, ties, [*group, "_b"], "left").withColumn(
             "_s",
             F.when(F.col("_tcuts").isNull(), F.lit(0)).otherwise(
                 bucket_from_array(F.col(tiebreak), F.col("_tcuts"))
@@ -148,7 +166,7 @@ def running_total(
     order_cols = [order] + ([tiebreak] if tiebreak else [])
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(_RUN, Window.currentRow)
     return (
-        x.join(offsets, keys)
+        _join(x, offsets, keys)
         .withColumn(running_col, F.col("_off") + F.sum("_w").over(within))
         .drop("_b", "_s", "_off", "_w")
     )
@@ -204,7 +222,7 @@ def values_at_cumulative(
             *group, "_b", "_start", "_end", F.posexplode(wanted).alias("target_id", "target")
         )
     else:
-        joined = targets.join(hist, group)
+        joined = _join(targets, hist, group)
     threshold = F.col("target") - F.lit(TIE_SLACK) * F.abs(F.col("target"))
 
     # The crossing bucket: the first whose end reaches the target, else the last one.
@@ -221,14 +239,14 @@ def values_at_cumulative(
     )
     needed = crossing.select(*group, "_b").distinct()
     values = (
-        x.join(needed, [*group, "_b"], "left_semi")
+        _join(x, needed, [*group, "_b"], "left_semi")
         .groupBy(*group, "_b", value)
         .agg(F.sum("_w").alias("_vw"))
     )
     inside = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(_RUN, Window.currentRow)
     values = values.withColumn("_cum", F.sum("_vw").over(inside))
     picked = (
-        crossing.join(values, [*group, "_b"])
+        _join(crossing, values, [*group, "_b"])
         .withColumn("_reach", F.col("_start") + F.col("_cum"))
         .groupBy(*group, "target_id")
         .agg(

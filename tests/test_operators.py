@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pandas as pd
@@ -127,3 +128,27 @@ def test_left_lookup_keeps_every_fact_and_spreads_null_keys(spark):
             spark.conf.set(k, v)
     assert got == want
     assert parts > 1
+
+
+def test_null_group_is_a_group_on_every_path(spark):
+    rows = [(None if i % 4 == 0 else f"g{i % 3}", float(i % 17), float(1 + i % 5), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double, w double, id long")
+    probs = [0.25, 0.5, 0.75]
+    def key(r):
+        return (r[0] is None, r[0] or "", r[1])
+
+    mem = sorted((tuple(r) for r in weighted_quantiles(df, "v", "w", probs, by=["g"]).collect()), key=key)
+    bucketed = sorted(
+        (tuple(r) for r in weighted_quantiles(df, "v", "w", probs, by=["g"], in_memory_limit=None).collect()), key=key
+    )
+    assert mem == bucketed and any(r[0] is None for r in mem)
+    med = {r[0]: r[1] for r in exact_median(df, ["g"], "v").collect()}
+    med_b = {r[0]: r[1] for r in exact_median(df, ["g"], "v", in_memory_limit=0).collect()}
+    assert med == med_b and None in med
+    ran = {r["id"]: r["running"] for r in running_total(df, "w", "v", ["g"], tiebreak="id", buckets=8).collect()}
+    for g in {r[0] for r in rows}:
+        members = sorted((v, i, w) for gg, v, w, i in rows if gg == g)
+        total = 0.0
+        for v, i, w in members:
+            total += w
+            assert math.isclose(ran[i], total)
