@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.numbers import percentage, round_half_even, safe_ratio
@@ -55,6 +55,8 @@ SALE_YEAR = "2024"
 CENSUS_EXCLUDED = ("Does not apply",)
 
 SALE_COLUMNS = ["transaction_id", "price", "date", "postcode", "record_status", "published_at"]
+# A record published more than this many days after its sale date counts as late.
+LATE_AFTER_DAYS = 90
 
 
 def current_sales(sales: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -347,6 +349,31 @@ def impact_by_region_and_type(
     )
 
 
+def late_publication(date: Column, published_at: Column, days: int = LATE_AFTER_DAYS) -> Column:
+    """True when a record was published more than ``days`` days after the sale date."""
+    sale_start = F.to_timestamp(F.substring(date, 1, 10), "yyyy-MM-dd")
+    return published_at > sale_start + F.make_dt_interval(F.lit(days))
+
+
+def monthly_high_value(
+    sales: DataFrame, threshold: int = LEVY_THRESHOLDS[0], factor: float = UPRATE_FACTOR
+) -> DataFrame:
+    """High-value current sales per sale month, and how many were published late.
+
+    Every sale year counts; a sale is high-value when its uprated price is at
+    or above ``threshold``.  Shows how far publication lags behind sales, so a
+    month's count can still grow long after the month ends.  One shuffle to
+    resolve the current sales, one aggregation combined map-side.
+    """
+    cur = current_sales(sales, ["transaction_id", "price", "date", "record_status", "published_at"])
+    hit = cur.where(F.col("price").cast("double") * F.lit(float(factor)) >= F.lit(float(threshold)))
+    late = late_publication(F.col("date"), F.col("published_at"))
+    return hit.groupBy(F.substring("date", 1, 7).alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("num_sales"),
+        F.count_if(late).alias("late_sales"),
+    )
+
+
 def search_names(names: DataFrame, queries: Sequence[str], limit: int = 5, min_length: int = 2) -> DataFrame:
     """Case-insensitive substring search; the first ``limit`` names per query in binary order.
 
@@ -510,6 +537,11 @@ def threshold_impact_by_region_and_type(spark: SparkSession, data_dir: str) -> D
     return impact_by_region_and_type(*_t(spark, data_dir, "property_sales", "postcodes", "uk_hexes"))
 
 
+def monthly_high_value_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value current sales and late publications per sale month."""
+    return monthly_high_value(read_table(spark, data_dir, "property_sales"))
+
+
 # Search strings of the name search report.
 DEFAULT_SEARCHES = ("an", "North", "x")
 

@@ -185,3 +185,13 @@ SELECT CAST(threshold AS BIGINT) AS threshold, region, property_type,
 FROM hit LEFT JOIN hx ON hit.pcon = hx.gss
 GROUP BY 1, 2, 3
 """
+
+# High-value current sales (any year) per sale month, with those published more than 90 days after the sale.
+MONTHLY_HIGH_VALUE_SALES = f"""
+WITH {_SALES}
+SELECT substr(date, 1, 7) AS sale_month, CAST(count(*) AS BIGINT) AS num_sales,
+       CAST(count(*) FILTER (WHERE published_at > CAST(substr(date, 1, 10) AS TIMESTAMP) + INTERVAL 90 DAY) AS BIGINT)
+         AS late_sales
+FROM cur WHERE price * (154.030::DOUBLE / 148.743::DOUBLE) >= 1500000
+GROUP BY 1
+"""

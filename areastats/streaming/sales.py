@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from areastats.operators.changes import latest_records
 from areastats.operators.impact import geocode, postcode_lookup, with_postcode_key
 from areastats.plans import levy
+from areastats.plans.levy import late_publication
 from areastats.sources.schemas import PROPERTY_SALES
 
 KEY = "transaction_id"
 STATE = "state"
-LATE_AFTER_DAYS = 90
 
 
 # ------------------------------------------------------------------ storage
@@ -134,12 +134,6 @@ def threshold_counter(
     return Counter("threshold_counts", ["threshold", "constituency_name"], ["num_sales"], contribute)
 
 
-def late_publication(date: Column, published_at: Column, days: int = LATE_AFTER_DAYS) -> Column:
-    """True when a record was published more than ``days`` days after the sale date."""
-    sale_start = F.to_timestamp(F.substring(date, 1, 10), "yyyy-MM-dd")
-    return published_at > sale_start + F.make_dt_interval(F.lit(days))
-
-
 def monthly_counter(threshold: int = levy.LEVY_THRESHOLDS[0], factor: float = levy.UPRATE_FACTOR) -> Counter:
     """High-value sales per sale month, and how many of them were published late."""
 

@@ -31,6 +31,7 @@ CASES = [
         levy_sql.THRESHOLD_IMPACT_BY_REGION_AND_TYPE,
         ["threshold", "region", "property_type"],
     ),
+    (levy.monthly_high_value_sales, levy_sql.MONTHLY_HIGH_VALUE_SALES, ["sale_month"]),
 ]
 
 
