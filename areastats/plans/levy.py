@@ -230,7 +230,7 @@ def match_report(sales: DataFrame, postcodes: DataFrame, constituencies: DataFra
         .agg(F.max(F.col("constituency_name").isNotNull()).alias("_named"))
     )
     s = sales_of_year(sales)
-    per_sale = s.join(status, "postcode_key", "left").select(
+    per_sale = left_lookup(s, status, "postcode_key", "postcode_key", ["_named"]).select(
         F.lit(1).alias("_sale"),
         F.col("postcode").isNull().alias("_null_postcode"),
         F.col("_named").isNotNull().alias("_matched"),
