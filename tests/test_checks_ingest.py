@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pandas as pd
-import pytest
 
 from areastats.plans import checks, ingest
 from areastats.sources import schemas
