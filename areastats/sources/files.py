@@ -212,9 +212,12 @@ def read_zipped_csv(spark: SparkSession, pattern: str, member_prefix: str, colum
 
     Empty fields are read as NULL, as Spark's own CSV reader does.
 
-    Archives are listed as binary rows and spread over tasks; each task opens
-    its archives and parses members with Arrow's CSV reader, so an archive is
-    one task and many archives run in parallel.  All values are read as text.
+    Two steps, so neither a large archive nor one with many members is one
+    task's work: the task that opens an archive only decompresses it, emitting
+    each wanted member's bytes as one row; those rows are spread over all
+    tasks, which parse their members with Arrow's CSV reader.  A single member
+    is parsed by one task (a CSV cannot be cut safely at line breaks when
+    quoted fields may hold them).  All values are read as text.
     """
     import pyarrow as pa
     import pyarrow.csv as pacsv
@@ -222,25 +225,35 @@ def read_zipped_csv(spark: SparkSession, pattern: str, member_prefix: str, colum
     wanted = list(columns)
     out_schema = T.StructType([T.StructField(c, T.StringType()) for c in wanted])
     arrow_schema = pa.schema([(c, pa.string()) for c in wanted])
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism))
+    member_schema = T.StructType(
+        [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
+         T.StructField("data", T.BinaryType())]
+    )
+    archives = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    parallelism = max(1, spark.sparkContext.defaultParallelism)
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for blob in batch.column("content").to_pylist():
+            for path, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 with zipfile.ZipFile(io.BytesIO(blob)) as archive:
                     for name in sorted(archive.namelist()):
-                        if not (name.startswith(member_prefix) and name.lower().endswith(".csv")):
-                            continue
-                        with archive.open(name) as fh:
-                            table = pacsv.read_csv(
-                                fh,
-                                convert_options=pacsv.ConvertOptions(
-                                    column_types={c: pa.string() for c in wanted},
-                                    include_columns=wanted,
-                                    strings_can_be_null=True,
-                                ),
+                        if name.startswith(member_prefix) and name.lower().endswith(".csv"):
+                            yield pa.RecordBatch.from_pydict(
+                                {"archive": [path], "member": [name], "data": [archive.read(name)]}
                             )
-                        yield from table.select(wanted).cast(arrow_schema).to_batches()
 
-    return files.mapInArrow(members, out_schema)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blob in batch.column("data").to_pylist():
+                table = pacsv.read_csv(
+                    io.BytesIO(blob),
+                    convert_options=pacsv.ConvertOptions(
+                        column_types={c: pa.string() for c in wanted},
+                        include_columns=wanted,
+                        strings_can_be_null=True,
+                    ),
+                )
+                yield from table.select(wanted).cast(arrow_schema).to_batches()
+
+    members = archives.repartition(parallelism).mapInArrow(unpack, member_schema)
+    return members.repartition(parallelism, "archive", "member").mapInArrow(parse, out_schema)

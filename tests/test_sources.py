@@ -125,3 +125,16 @@ def test_report_csv_one_file_per_threshold(spark, sf001, scratch_dir):
         assert len(parts) == 1
         lines = open(f"{scratch_dir}/impact/{d}/{parts[0]}", encoding="utf-8").read().splitlines()
         assert lines[0].startswith("constituency_name,")
+
+
+def test_zipped_csv_one_archive_many_members(spark, sf001, scratch_dir):
+    pdf = read_table(spark, sf001, "postcodes").toPandas()
+    parts = 6
+    size = (len(pdf) + parts - 1) // parts
+    with zipfile.ZipFile(f"{scratch_dir}/one.zip", "w", compression=zipfile.ZIP_DEFLATED) as z:
+        for i in range(parts):
+            z.writestr(f"Data/multi_csv/part{i}.csv", pdf.iloc[i * size:(i + 1) * size].to_csv(index=False))
+        z.writestr("Data/multi_csv/notes.txt", "not a table")
+    got = files.read_zipped_csv(spark, f"{scratch_dir}/one.zip", "Data/multi_csv/", ["pcds", "pcon"])
+    assert got.count() == len(pdf)
+    _same_rows(levy.postcode_lookup(got), levy.postcode_lookup(read_table(spark, sf001, "postcodes")))
