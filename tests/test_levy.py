@@ -83,6 +83,29 @@ def test_known_area_impact(spark):
     assert b["total_households"] is None and b["pct_households_affected"] is None
 
 
+def test_changes_resolve_before_price_and_year_tests(spark):
+    jan, feb = dt.datetime(2025, 1, 20), dt.datetime(2025, 2, 20)
+    sales = spark.createDataFrame(
+        [
+            _sale("down", 3000000, "AA1 1AA", "A", jan),
+            _sale("down", 1000000, "AA1 1AA", "C", feb),  # a change below the threshold removes the sale
+            _sale("up", 1000000, "AA1 1AA", "A", jan),
+            _sale("up", 3000000, "AA1 1AA", "C", feb),  # a change above it adds the sale
+            _sale("gone", 3000000, "AA1 1AA", "A", jan),
+            _sale("gone", 3000000, "AA1 1AA", "D", feb),
+            _sale("tie", 3000000, "AA1 1AA", "A", jan),
+            _sale("tie", 3000000, "AA1 1AA", "D", jan),  # same publication time: the delete wins
+            _sale("copy", 4000000, "AA1 1AA", "A", jan),
+            _sale("copy", 4000000, "AA1 1AA", "A", jan),  # an identical copy counts once
+        ],
+        schemas.PROPERTY_SALES,
+    )
+    postcodes = spark.createDataFrame([("AA1 1AA", "E1")], "pcds string, pcon string")
+    names = spark.createDataFrame([("E1", "Alpha")], schemas.CONSTITUENCIES)
+    hit = levy.geocoded_sales(sales, postcodes, names, min_price=min(levy.LEVY_THRESHOLDS))
+    assert sorted(r["transaction_id"] for r in hit.collect()) == ["copy", "up"]
+
+
 def test_upsert_order_independent(spark, sf001):
     sales = spark.read.parquet(f"{sf001}/property_sales.parquet")
     once = levy.current_sales(sales, sales.columns)
