@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def align_columns(
@@ -80,7 +81,9 @@ def left_lookup(
     """
     picked = lookup.select(F.col(lookup_key).alias("_lookup_key"), *[F.col(c) for c in columns])
     has_key = F.col(fact_key).isNotNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string")
+    # Map columns cannot be hashed; without any other column the input partition spreads the rows.
+    hashable = [F.col(f.name) for f in facts.schema.fields if not isinstance(f.dataType, T.MapType)]
+    row_hash = (F.xxhash64(*hashable) if hashable else F.spark_partition_id()).cast("string")
     spread = F.coalesce(F.col(fact_key).cast("string"), F.concat(F.lit("\u0000"), row_hash))
     x = facts.withColumns({"_join_key": spread, "_has_key": has_key})
     joined = x.join(picked, (x["_join_key"] == picked["_lookup_key"]) & x["_has_key"], "left")

@@ -152,3 +152,10 @@ def test_null_group_is_a_group_on_every_path(spark):
         for v, i, w in members:
             total += w
             assert math.isclose(ran[i], total)
+
+
+def test_left_lookup_with_a_map_column(spark):
+    facts = spark.createDataFrame([(1, "k1", {"a": 1}), (2, None, {"b": 2})], "id long, key string, tags map<string,int>")
+    lookup = spark.createDataFrame([("k1", "x")], "key string, area string")
+    got = sorted((r["id"], r["area"]) for r in left_lookup(facts, lookup, "key", "key", ["area"]).collect())
+    assert got == [(1, "x"), (2, None)]
