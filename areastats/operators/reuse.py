@@ -1,22 +1,32 @@
-"""Materializing an intermediate result that several passes read."""
+"""Writing an intermediate result once, so that several passes can read it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and read it back.
 
-    Later passes (a size check, then the aggregation it chose) read the written
-    rows instead of recomputing the joins behind them, and the lineage is cut,
-    so a lost executor costs a re-read rather than a rerun of the whole plan.
-    Without a checkpoint folder the frame is returned as it is and recomputed.
+def work_folder(spark: SparkSession) -> str:
+    """Folder for intermediate tables that every executor and the driver share.
+
+    It is the session's checkpoint folder.  A session without one uses a folder
+    beside its warehouse tables, which a cluster shares as well.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+
+
+def materialized(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as a table in a new subfolder of ``folder`` and read it back.
+
+    Later passes read the written rows instead of recomputing the plan behind
+    them, and see exactly the same rows.  The lineage is cut, so a lost executor
+    costs a re-read.  ``folder`` defaults to the session's :func:`work_folder`.
+    The tables stay until the owner of that folder clears it, since frames that
+    were returned to a caller may still read them.
     """
     spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{(folder or work_folder(spark)).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
