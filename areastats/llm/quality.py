@@ -18,6 +18,8 @@ from areastats.operators.reuse import materialized
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
+#: How much likelier a rule blames a bad document than a good one, at least.
+BLAME_RATIO = 50
 
 
 def _within(value: Column, use) -> Column:
@@ -103,11 +105,11 @@ def rule_votes() -> dict[str, Column]:
     return {
         "symbols": _vote(10 * F.col("n_symbols") > words, 50 * F.col("n_symbols") <= words),
         "capitals": _vote(10 * F.col("n_upper") > 3 * chars, 10 * F.col("n_upper") <= chars),
-        "repeats": _vote(10 * F.col("n_repeat_words") > words, F.col("n_repeat_words") == 0),
-        "lines": _vote(5 * F.col("n_dup_lines") > lines, F.col("n_dup_lines") == 0),
-        "word_length": _vote((chars < 3 * words) | (chars > 12 * words), (chars >= 4 * words) & (chars <= 9 * words)),
+        "repeats": _vote(4 * F.col("n_repeat_words") > words, F.col("n_repeat_words") == 0),
+        "lines": _vote((F.col("n_dup_lines") > 2) & (3 * F.col("n_dup_lines") > lines), F.col("n_dup_lines") == 0),
+        "word_length": _vote((chars < 2 * words) | (chars > 15 * words), (chars >= 4 * words) & (chars <= 9 * words)),
         "vocabulary": _vote(
-            5 * F.col("n_distinct_words") < words, (F.col("n_words") < 2000) & (2 * F.col("n_distinct_words") > words)
+            (3 * F.col("n_distinct_words") < words) & (F.col("n_words") < 1000), 2 * F.col("n_distinct_words") > words
         ),
     }
 
@@ -115,23 +117,30 @@ def rule_votes() -> dict[str, Column]:
 def fitted_rules(patterns: Mapping[tuple[int, ...], int], rounds: int = 200) -> tuple[float, list[dict[int, tuple[float, float]]]]:
     """Share of good documents, and for each rule the chance of each vote on good and on bad ones.
 
-    ``patterns`` counts documents by their votes.  Expectation-maximisation starts from
-    rules that are right four times in five and from mostly good documents, which
-    settles which of the two classes is the good one.
+    ``patterns`` counts documents by their votes.  Each rule knows one kind of fault: it
+    seldom blames a good document, but praises most bad ones, whose faults are others.
+    Expectation-maximisation starts from that belief and weighs it like as many
+    documents as there are.  A rule's blame always stays ``BLAME_RATIO`` times likelier on a bad
+    document, or a large group with one fault would pass for a kind of good ones.
     """
     size = len(next(iter(patterns), ()))
-    good = 0.8
-    chances = [{1: (0.6, 0.15), 0: (0.25, 0.25), -1: (0.15, 0.6)} for _ in range(size)]
+    good = 0.85
+    belief = {1: (0.75, 0.7), 0: (0.24, 0.05), -1: (0.01, 0.25)}
+    chances = [dict(belief) for _ in range(size)]
     total = sum(patterns.values())
     for _ in range(rounds if total else 0):
         sure = {p: likely_good(p, good, chances) for p in patterns}
         goods = sum(n * sure[p] for p, n in patterns.items())
         for rule in range(size):
             for vote in (1, 0, -1):
-                # One imagined document per vote keeps every chance above zero.
-                on_good = 1 + sum(n * sure[p] for p, n in patterns.items() if p[rule] == vote)
-                on_bad = 1 + sum(n * (1 - sure[p]) for p, n in patterns.items() if p[rule] == vote)
-                chances[rule][vote] = (on_good / (goods + 3), on_bad / (total - goods + 3))
+                on_good = sum(n * sure[p] for p, n in patterns.items() if p[rule] == vote)
+                on_bad = sum(n * (1 - sure[p]) for p, n in patterns.items() if p[rule] == vote)
+                chances[rule][vote] = (
+                    (on_good + total * belief[vote][0]) / (goods + total),
+                    (on_bad + total * belief[vote][1]) / (total - goods + total),
+                )
+            on_good, on_bad = chances[rule][-1]
+            chances[rule][-1] = (min(on_good, on_bad / BLAME_RATIO), on_bad)
         good = (goods + 1) / (total + 2)
     return good, chances
 
