@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import exact_dedup, mixing, packing, quality, sharding, token_store
+from areastats.llm import exact_dedup, mixing, packing, passages, quality, sharding, token_store
 from areastats.operators.reuse import work_folder
 
 SHARDS = 24
@@ -69,3 +69,9 @@ def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     drawn = mixing.mixed(docs, mix_levels(), MIX_WEIGHTS, max_epochs=2, seed=17)
     return drawn.select("doc_id", "lang", "source", "epoch", mixing.estimated_tokens().alias("tokens"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that occur more than once."""
+    left = passages.without_repeats(documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
