@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import exact_dedup, mixing, packing, passages, quality, sharding, token_store
+from areastats.llm import exact_dedup, mixing, packing, passages, quality, sharding, similar, token_store
 from areastats.operators.reuse import work_folder
 
 SHARDS = 24
@@ -75,3 +75,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte passages that occur more than once."""
     left = passages.without_repeats(documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar.similar_documents(documents(spark, data_dir), words=3, percent=90)
