@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import exact_dedup, mixing, packing, passages, quality, sharding, similar, token_store
+from areastats.llm import exact_dedup, licenses, mixing, packing, passages, quality, sharding, similar, token_store
+from areastats.llm.license_texts import NOTICES
 from areastats.operators.reuse import work_folder
 
 SHARDS = 24
@@ -80,3 +81,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar.similar_documents(documents(spark, data_dir), words=3, percent=90)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices that documents hold."""
+    return licenses.license_mentions(documents(spark, data_dir), NOTICES)

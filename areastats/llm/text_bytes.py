@@ -19,6 +19,8 @@ BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 
 IS_BREAK = np.zeros(256, bool)
 IS_BREAK[[32, 9, 10, 11, 12, 13]] = True
+#: Everything but letters and digits; bytes of other scripts count as letters.
+IS_SIGN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -55,12 +57,16 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         row = upto
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of some texts, A-Z lowered, and the bounds of each text among the words.
+def word_values(
+    data: np.ndarray, bounds: np.ndarray, is_break: np.ndarray = IS_BREAK
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words as hash terms, the place of each in its word, where words start, and text bounds.
 
-    Words are runs of bytes other than ASCII white space; they end with their text.
+    Words are runs of bytes that are not in ``is_break`` (default: ASCII white space);
+    they end with their text.  A-Z are lowered.  The terms of a word, or of its first
+    letters, add up to its hash.
     """
-    inside = ~IS_BREAK[data]
+    inside = ~is_break[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -68,11 +74,17 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     places = np.flatnonzero(inside)
     starts = np.flatnonzero(begins[places])
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.uint64), places, starts, np.zeros(len(bounds), np.int64)
     lengths = np.diff(starts, append=len(places))
     at = np.arange(len(places)) - np.repeat(starts, lengths)
     values = BYTE_VALUES[LOWER[data[places]]] * powers(int(lengths.max()))[at]
-    return spread(np.add.reduceat(values, starts)), np.searchsorted(places[starts], bounds)
+    return values, at, starts, np.searchsorted(places[starts], bounds)
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, is_break: np.ndarray = IS_BREAK) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of some texts, and the bounds of each text among the words."""
+    values, _, starts, ends = word_values(data, bounds, is_break)
+    return (spread(np.add.reduceat(values, starts)) if len(starts) else values), ends
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
