@@ -85,6 +85,7 @@ def mixed(
     levels: Sequence[Column],
     weights: Mapping[tuple[str | None, ...], float],
     budget: float | None = None,
+    share: float = 1.0,
     max_epochs: int = 1,
     tokens: Column | None = None,
     seed: int = 0,
@@ -94,7 +95,7 @@ def mixed(
     ``levels`` gives the branch of a document at each level of the tree, from the root
     down.  ``weights`` maps paths such as ``("web", "de")`` to weights among siblings;
     other branches have weight 1, and a missing value (NULL) is a branch of its own.
-    ``budget`` is the number of tokens wanted (default: all there are).  A document
+    ``budget`` is the number of tokens wanted (default: ``share`` of all there are).  A document
     appears once for each epoch that reaches it, at most ``max_epochs`` times; what no
     leaf can supply is left out.  ``tokens`` measures a document (default:
     :func:`estimated_tokens`); texts without any come along when their place is reached.
@@ -114,7 +115,7 @@ def mixed(
         raise ValueError(f"the levels have more than {MAX_LEAVES} combinations; choose coarser ones")
     supplies = {tuple(r[n] for n in names): r["_supply"] for r in totals}
     tree = weighted_tree({path: supply * max_epochs for path, supply in supplies.items()}, weights)
-    wanted = leaf_budgets(tree, sum(supplies.values()) if budget is None else budget)
+    wanted = leaf_budgets(tree, share * sum(supplies.values()) if budget is None else budget)
     plan = [(*path, min(int(t / supplies[path]), max_epochs), t % supplies[path]) for path, t in wanted.items() if t > 0]
     schema = ", ".join([*(f"{n} string" for n in names), "_whole int", "_part double"])
     plan_rows = docs.sparkSession.createDataFrame(plan, schema)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import exact_dedup, licenses, mixing, packing, passages, quality, sharding, similar, token_store
+from areastats.llm import exact_dedup, licenses, mixing, packing, passages, quality, sharding, similar, token_store, toxicity
 from areastats.llm.license_texts import NOTICES
 from areastats.operators.reuse import work_folder
 
@@ -86,3 +86,21 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices that documents hold."""
     return licenses.license_mentions(documents(spark, data_dir), NOTICES)
+
+
+def held_out() -> Column:
+    """A fixed fifth of all documents, whose labels are never learned."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(5)) == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the ``labels`` table, without the held-out fifth."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.fit_toxicity(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic."""
+    docs = documents(spark, data_dir)
+    scores = toxicity_model(spark, docs, data_dir).scored(docs)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

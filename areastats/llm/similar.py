@@ -234,3 +234,15 @@ def _opened(cells: DataFrame, shingles: DataFrame, tested: DataFrame, percent: i
     close = F.least("size", "member_size") * 100 >= F.greatest("size", "member_size") * percent
     pairs = pairs.where(close).select(*_ordered("class", "member")).distinct()
     return pairs.join(tested, ["a", "b"], "left_anti")
+
+
+def without_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, that with the smallest id, of each group of :func:`similar_documents`.
+
+    All columns stay.  Rows that share an id stay together if one of them stays, and
+    rows without an id always do.
+    """
+    found = similar_documents(docs, words, percent).where("doc_id is not null")
+    verdicts = found.groupBy(F.col("doc_id").alias("_gone")).agg(F.max(F.col("doc_id") <= F.col("component_id")).alias("_stays"))
+    gone = materialized(verdicts.where("not _stays").select("_gone"))
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
