@@ -4,11 +4,14 @@ Equal shingle sets form one class, which is compared once.  Two classes can only
 reach the wanted similarity if they share one of their rarest shingles, their
 tokens here.  The matrix says which groups of documents have which token.
 
-Groups start as single classes.  In every token's row, each class is compared with one
-other, and linked classes join into a group.  A group of near copies thus takes
+Groups start as single classes.  In every token's row, each class is compared with two
+others, and linked classes join into a group.  A group of near copies thus takes
 comparisons in proportion to its size.  For the rows in which several groups remain, the union of each
-group's shingles bounds what a class of another group can share with any member.
+group's tokens bounds what a class of another group can share with any member.
 Only groups that reach the bound are opened, and their members compared one by one.
+
+A quarter of each class's shingles, its sample, serves for the bounds.  It can only rule out
+what is surely too different; all that passes is compared by whole sets.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from areastats.operators.reuse import materialized
 
 #: Counters of the frequency sketch.  Their number changes how fast the join is, never its result.
 COUNTERS = 1 << 20
+#: Classes whose texts are looked up by a broadcast list; more are joined by a shuffle.
+LISTED_CLASSES = 500_000
 #: Counters sent in one row.
 STRIP = 1 << 14
 
@@ -79,35 +84,38 @@ def _needed(size: int, percent: int) -> int:
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class`` (NULL without words) and ``tokens`` of every document.
+    """``doc_id``, ``n_shingles``, ``class`` (NULL without words), ``tokens`` and ``sample`` of every document.
 
-    ``class`` is a hash of the whole set.  ``tokens`` are the rarest shingles; a task lists
-    them for the first document of a class that it sees and leaves them out for the others.
+    ``class`` is a hash of the whole set.  ``tokens`` are the rarest shingles and ``sample`` holds short
+    hashes of a fixed quarter of all; a task lists both for the first document of a class
+    that it sees and leaves them out for the others.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, words))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, classes, tokens = [], [], []
+            sizes, classes, tokens, samples = [], [], [], []
             for _, found in _shingle_sets(batch.column("text"), words):
                 size = len(found)
                 name = _class_name(found) if size else None
-                listed = None
+                listed = sample = None
                 if size and name not in seen:
                     seen.add(name)
                     common = frequency.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
                     order = np.argsort(common, kind="stable")  # ties stay in the order of the hashes
                     listed = found[order[: size - _needed(size, percent) + 1]].view(np.int64)
-                sizes.append(size), classes.append(name), tokens.append(listed)
+                    quarter = found[(found >> np.uint64(40)) % np.uint64(4) == 0]
+                    sample = np.unique(quarter.astype(np.uint32)).view(np.int32)
+                sizes.append(size), classes.append(name), tokens.append(listed), samples.append(sample)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())]
-                + [pa.array(tokens, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "class", "tokens"],
+                + [pa.array(tokens, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))],
+                names=["doc_id", "n_shingles", "class", "tokens", "sample"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return materialized(rows.mapInArrow(sets, "doc_id long, n_shingles long, class long, tokens array<long>"))
+    return materialized(rows.mapInArrow(sets, "doc_id long, n_shingles long, class long, tokens array<long>, sample array<int>"))
 
 
 def _class_name(shingles: np.ndarray) -> int:
@@ -132,9 +140,10 @@ def _class_shingles(docs: DataFrame, members: DataFrame, words: int) -> DataFram
             )
 
     named = members.select(F.col("doc_id").alias("_id"), "class")
+    named = F.broadcast(named) if named.count() <= LISTED_CLASSES else named
     texts = docs.select(F.col("doc_id").cast("long").alias("_doc"), "text")
     rows = texts.join(named, F.col("_doc").eqNullSafe(F.col("_id"))).select("class", "text")
-    return materialized(rows.mapInArrow(listed, "class long, shingles array<long>").dropDuplicates(["class"]))
+    return materialized(rows.mapInArrow(listed, "class long, shingles array<long>"))
 
 
 def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -143,7 +152,17 @@ def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     total = F.size("of_a") + F.size("of_b") - shared
-    return materialized(both.where(100 * shared >= percent * total).select("a", "b"))
+    # Several rows of one class, which repeated ids may bring, give the same pair.
+    return materialized(both.where(100 * shared >= percent * total).select("a", "b").distinct())
+
+
+def _possible(pairs: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose samples already differ in more than similar sets can."""
+    side = lambda x: samples.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col("sample").alias(f"of_{x}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    differing = F.size("of_a") + F.size("of_b") - 2 * F.size(F.array_intersect("of_a", "of_b"))
+    allowed = (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return materialized(both.where((100 + percent) * differing <= allowed).select("a", "b"))
 
 
 def _ordered(a: str, b: str) -> list:
@@ -170,28 +189,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     cells = materialized(cells.where("_several").select("token", "class", F.col("n_shingles").alias("size")).distinct())
 
     used = materialized(cells.select("class").distinct())
-    shown = classes.join(used, "class").select(F.col("least").alias("doc_id"), "class")
-    shingles = _class_shingles(docs, shown, words)
+    samples = sets.where("tokens is not null").join(used, "class").groupBy("class")
+    samples = materialized(samples.agg(F.first("n_shingles").alias("size"), F.first("sample").alias("sample")))
 
-    links = tested = None
-    groups = used.select("class", F.col("class").alias("group"))
+    # In each row, every class is compared with the first two of about its size, by two orders.
+    pairs = None
     for turn in range(2):
-        # In each row, classes of other groups are compared with the first of their size, and with the next one.
-        near = Window.partitionBy("token", F.floor(F.log("size") / F.lit(np.log(100 / percent)))).orderBy(F.xxhash64(F.lit(turn), "class"))
-        placed = cells.join(groups, "class")
-        chosen = placed.select(
-            "class", "group", F.first("class").over(near).alias("one"), F.first("group").over(near).alias("one_group")
-        )
-        pairs = chosen.where("group != one_group").select(*_ordered("class", "one")).distinct()
-        pairs = materialized(pairs)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = _linked(pairs, shingles, percent)
-        links = found if links is None else links.unionByName(found)
+        band = F.floor(F.log("size") / F.lit(np.log(100 / percent)))
+        near = Window.partitionBy("token", band).orderBy(F.xxhash64(F.lit(turn), "class"))
+        chosen = cells.select("class", F.first("class").over(near).alias("one")).where("class != one")
+        chosen = chosen.select(*_ordered("class", "one"))
+        pairs = chosen if pairs is None else pairs.unionByName(chosen)
+    tested = materialized(pairs.distinct())
+    close = _possible(tested, samples, percent)
+    links = _linked(close, _shingles_of(docs, classes, close, words), percent)
+    groups = _groups(used, links)
+
+    opened = _possible(_opened(cells.join(groups, "class"), samples, tested, percent), samples, percent)
+    if opened.head(1):
+        links = links.unionByName(_linked(opened, _shingles_of(docs, classes, opened, words), percent))
         groups = _groups(used, links)
 
-    opened = _opened(cells.join(groups, "class"), shingles, tested, percent)
-    groups = _groups(used, links.unionByName(_linked(opened, shingles, percent)))
-
     least = classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     lowest = least.groupBy("group").agg(F.min("least").alias("component"))
     named = least.join(lowest, "group").select("class", "component")
@@ -205,7 +223,13 @@ def _groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     return materialized(classes.join(found, "class", "left").select("class", F.coalesce("group", "class").alias("group")))
 
 
-def _opened(cells: DataFrame, shingles: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
+def _shingles_of(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """Whole sets of the classes in ``pairs``."""
+    both = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
+    return _class_shingles(docs, materialized(classes.join(both, "class").select(F.col("least").alias("doc_id"), "class")), words)
+
+
+def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes from different groups that the groups' unions allow to be similar enough.
 
     ``tested`` pairs are known; a group of one class is not asked about them again.
@@ -223,11 +247,15 @@ def _opened(cells: DataFrame, shingles: DataFrame, tested: DataFrame, percent: i
     alone = heads.where("_members = 1").select(F.col("group").alias("other"))
     asked = materialized(asked.join(known.join(alone, "other", "left_semi"), ["class", "other"], "left_anti"))
 
+    # What a class has and no member of the group does is missing from every one of them.
     members = cells.select("class", "group").distinct().join(asked.select(F.col("other").alias("group")).distinct(), "group")
-    union = members.join(shingles, "class").select(F.col("group").alias("other"), F.explode("shingles").alias("shingle")).distinct()
-    shared = asked.join(shingles, "class").select("class", "size", "other", F.explode("shingles").alias("shingle"))
-    shared = shared.join(union, ["other", "shingle"]).groupBy("class", "other", "size").count()
-    qualify = shared.where(F.col("count") * 100 >= F.col("size") * percent).select("class", "other")
+    union = members.join(samples, "class").select(F.col("group").alias("other"), F.explode("sample").alias("shingle")).distinct()
+    own = asked.join(samples.select("class", F.col("sample")), "class")
+    shared = own.select("class", "other", F.explode("sample").alias("shingle")).join(union, ["other", "shingle"])
+    counts = own.select("class", "other", "size", F.size("sample").alias("listed"))
+    counts = counts.join(shared.groupBy("class", "other").agg(F.count("*").alias("shared")), ["class", "other"], "left")
+    missing = F.col("listed") - F.coalesce("shared", F.lit(0))
+    qualify = counts.where(100 * missing <= (100 - percent) * F.col("size")).select("class", "other")
 
     inside = mixed.select("token", F.col("class").alias("member"), F.col("group").alias("other"), F.col("size").alias("member_size"))
     pairs = mixed.join(qualify, "class").join(inside, ["token", "other"])
