@@ -31,6 +31,8 @@ from areastats.operators.reuse import materialized
 COUNTERS = 1 << 20
 #: Classes whose texts are looked up by a broadcast list; more are joined by a shuffle.
 LISTED_CLASSES = 500_000
+#: Members of a group for each strip of its union.
+STRIP_MEMBERS = 512
 #: Counters sent in one row.
 STRIP = 1 << 14
 
@@ -247,15 +249,21 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     alone = heads.where("_members = 1").select(F.col("group").alias("other"))
     asked = materialized(asked.join(known.join(alone, "other", "left_semi"), ["class", "other"], "left_anti"))
 
-    # What a class has and no member of the group does is missing from every one of them.
-    members = cells.select("class", "group").distinct().join(asked.select(F.col("other").alias("group")).distinct(), "group")
-    union = members.join(samples, "class").select(F.col("group").alias("other"), F.explode("sample").alias("shingle")).distinct()
-    own = asked.join(samples.select("class", F.col("sample")), "class")
-    shared = own.select("class", "other", F.explode("sample").alias("shingle")).join(union, ["other", "shingle"])
-    counts = own.select("class", "other", "size", F.size("sample").alias("listed"))
-    counts = counts.join(shared.groupBy("class", "other").agg(F.count("*").alias("shared")), ["class", "other"], "left")
-    missing = F.col("listed") - F.coalesce("shared", F.lit(0))
-    qualify = counts.where(100 * missing <= (100 - percent) * F.col("size")).select("class", "other")
+    # What a class has and no member of the group does is missing from every one of them.  The union of a
+    # large group is kept in strips by shingle, so that no list grows with the group.
+    strips = heads.select(F.col("group").alias("other"), F.ceil(F.col("_members") / STRIP_MEMBERS).cast("int").alias("strips"))
+    strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip")
+    in_strip = F.filter("sample", lambda x: F.pmod(x, F.col("strips")) == F.col("strip"))
+    part = F.when(F.col("strips") == 1, F.col("sample")).otherwise(in_strip).alias("part")
+    members = cells.select("class", F.col("group").alias("other")).distinct().join(asked.select("other").distinct(), "other")
+    union = members.join(strips, "other").join(samples, "class").select("other", "strips", "sample", strip)
+    union = union.select("other", "strip", part).groupBy("other", "strip").agg(F.collect_list("part").alias("parts"))
+    union = union.select("other", "strip", F.array_distinct(F.flatten("parts")).alias("union"))
+    own = asked.join(strips, "other").join(samples.select("class", "sample"), "class")
+    own = own.select("class", "other", "size", "strips", "sample", strip).select("class", "other", "size", "strip", part)
+    lacking = own.join(union, ["other", "strip"]).select("class", "other", "size", F.size(F.array_except("part", "union")).alias("n"))
+    counts = lacking.groupBy("class", "other", "size").agg(F.sum("n").alias("missing"))
+    qualify = counts.where(100 * F.col("missing") <= (100 - percent) * F.col("size")).select("class", "other")
 
     inside = mixed.select("token", F.col("class").alias("member"), F.col("group").alias("other"), F.col("size").alias("member_size"))
     pairs = mixed.join(qualify, "class").join(inside, ["token", "other"])
