@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.llm.components import components
@@ -167,6 +167,15 @@ def _possible(pairs: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
     return materialized(both.where((100 + percent) * differing <= allowed).select("a", "b"))
 
 
+def _reachable(size: str, rest: str, other_size: str, other_rest: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if this token is the rarest one they share.
+
+    ``rest`` counts a set's shingles from that token on.  Similar sets pass in the row of
+    the rarest token that they do share.
+    """
+    return (100 + percent) * F.least(rest, other_rest) >= percent * (F.col(size) + F.col(other_size))
+
+
 def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -186,21 +195,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # The matrix: a cell for each class and token, in the rows that more than one class has.
     row = Window.partitionBy("token")
-    cells = sets.where("tokens is not null").select("class", "n_shingles", F.explode("tokens").alias("token"))
+    cells = sets.where("tokens is not null").select("class", "n_shingles", F.posexplode("tokens").alias("at", "token"))
     cells = cells.withColumn("_several", F.min("class").over(row) != F.max("class").over(row))
-    cells = materialized(cells.where("_several").select("token", "class", F.col("n_shingles").alias("size")).distinct())
+    rest = (F.col("n_shingles") - F.col("at")).alias("rest")
+    cells = materialized(cells.where("_several").select("token", "class", F.col("n_shingles").alias("size"), rest).distinct())
 
     used = materialized(cells.select("class").distinct())
     samples = sets.where("tokens is not null").join(used, "class").groupBy("class")
     samples = materialized(samples.agg(F.first("n_shingles").alias("size"), F.first("sample").alias("sample")))
 
-    # In each row, every class is compared with the first two of about its size, by two orders.
+    # In each row, every class is compared with the two of about its size that come first by two orders.
+    # The first order prefers classes with few rarer shingles: of near copies, that which the others come from.
     pairs = None
-    for turn in range(2):
+    for order in (F.col("size") - F.col("rest"), F.xxhash64("class")):
         band = F.floor(F.log("size") / F.lit(np.log(100 / percent)))
-        near = Window.partitionBy("token", band).orderBy(F.xxhash64(F.lit(turn), "class"))
-        chosen = cells.select("class", F.first("class").over(near).alias("one")).where("class != one")
-        chosen = chosen.select(*_ordered("class", "one"))
+        near = Window.partitionBy("token", band).orderBy(order, "class")
+        chosen = cells.withColumn("one", F.first(F.struct("class", "size", "rest")).over(near)).where("class != one.class")
+        chosen = chosen.where(_reachable("size", "rest", "one.size", "one.rest", percent)).select(*_ordered("class", "one.class"))
         pairs = chosen if pairs is None else pairs.unionByName(chosen)
     tested = materialized(pairs.distinct())
     close = _possible(tested, samples, percent)
@@ -238,11 +249,14 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     """
     row = Window.partitionBy("token")
     mixed = cells.withColumn("_mixed", F.min("group").over(row) != F.max("group").over(row)).where("_mixed")
-    mixed = materialized(mixed.select("token", "class", "size", "group"))
+    mixed = materialized(mixed.select("token", "class", "size", "rest", "group"))
     heads = cells.select("class", "group").distinct().groupBy("group").agg(F.count("*").alias("_members"))
     # The cells of the matrix: groups by token, with the range of their members' sizes.
-    there = mixed.groupBy("token", F.col("group").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    there = mixed.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("most")
+    )
     fits = (F.col("low") * percent <= F.col("size") * 100) & (F.col("high") * 100 >= F.col("size") * percent)
+    fits &= _reachable("size", "rest", "low", "most", percent)
     asked = mixed.join(there, "token").where(fits & (F.col("group") != F.col("other"))).select("class", "size", "other").distinct()
     known = tested.select(F.col("a").alias("class"), F.col("b").alias("other"))
     known = known.unionByName(tested.select(F.col("b").alias("class"), F.col("a").alias("other")))
@@ -265,9 +279,16 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     counts = lacking.groupBy("class", "other", "size").agg(F.sum("n").alias("missing"))
     qualify = counts.where(100 * F.col("missing") <= (100 - percent) * F.col("size")).select("class", "other")
 
-    inside = mixed.select("token", F.col("class").alias("member"), F.col("group").alias("other"), F.col("size").alias("member_size"))
+    inside = mixed.select(
+        "token",
+        F.col("group").alias("other"),
+        F.col("class").alias("member"),
+        F.col("size").alias("member_size"),
+        F.col("rest").alias("member_rest"),
+    )
     pairs = mixed.join(qualify, "class").join(inside, ["token", "other"])
     close = F.least("size", "member_size") * 100 >= F.greatest("size", "member_size") * percent
+    close &= _reachable("size", "rest", "member_size", "member_rest", percent)
     pairs = pairs.where(close).select(*_ordered("class", "member")).distinct()
     return pairs.join(tested, ["a", "b"], "left_anti")
 
