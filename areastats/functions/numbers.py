@@ -30,7 +30,8 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def percentage(numerator: Column, denominator: Column, digits: int | None = None) -> Column:
     """100 * numerator / denominator, NULL on a zero denominator, optionally rounded."""
-    pct = safe_ratio(numerator, denominator) * F.lit(100.0)
+    # Multiplied first: 100 * 23 / 80 is exactly 28.75, which dividing first would miss.
+    pct = safe_ratio(numerator.cast("double") * F.lit(100.0), denominator)
     return pct if digits is None else round_half_even(pct, digits)
 
 

@@ -90,7 +90,7 @@ def map_layers(spark: SparkSession, data: str, out: str) -> None:
 
 def ingest_sales(spark: SparkSession, sales_files: str, table: str, quarantine: str, published_at: str | None) -> None:
     """Append valid records of monthly sales files to the sales table and invalid ones to the quarantine."""
-    ingest.ingest(ingest.read_sales_files(spark, sales_files, published_at), table, quarantine)
+    ingest.ingest(ingest.read_sales_files(spark, sales_files, published_at, mark_malformed=True), table, quarantine)
 
 
 def sales_stream(spark: SparkSession, data: str, landing: str, state: str, files_per_batch: int) -> None:

@@ -351,7 +351,7 @@ def impact_by_region_and_type(
 
 def late_publication(date: Column, published_at: Column, days: int = LATE_AFTER_DAYS) -> Column:
     """True when a record was published more than ``days`` days after the sale date."""
-    sale_start = F.to_timestamp(F.substring(date, 1, 10), "yyyy-MM-dd")
+    sale_start = F.try_to_timestamp(F.substring(date, 1, 10), F.lit("yyyy-MM-dd"))
     return published_at > sale_start + F.make_dt_interval(F.lit(days))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,22 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) ->
 def read_csv_shards(spark: SparkSession, pattern: str, columns: Sequence[str]) -> DataFrame:
     """Read every file matching ``pattern`` (header rows) and keep ``columns`` by header name.
 
-    A two-column schema would be applied by position and read the wrong
-    columns, so every column is read as text and the wanted ones are selected
-    by name.  A pattern that matches no file is an error.
+    Spark applies one header to all files of a read, so files are read together
+    only if their headers agree.  Every column is read as text.  A pattern that
+    matches no file is an error.
     """
-    df = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(pattern)
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"columns {missing} not in the headers of {pattern}")
-    return df.select(*columns)
+    lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    files: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():  # one row per file
+        files.setdefault(row["header"], []).append(row["file"])
+    shards = []
+    for paths in files.values():
+        df = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(sorted(paths))
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"columns {missing} not in the header of {paths[0]}")
+        shards.append(df.select(*columns))
+    return reduce(DataFrame.unionByName, shards)
 
 
 def write_csv(
@@ -247,10 +255,12 @@ def read_zipped_csv(spark: SparkSession, pattern: str, member_prefix: str, colum
             for blob in batch.column("data").to_pylist():
                 table = pacsv.read_csv(
                     io.BytesIO(blob),
+                    parse_options=pacsv.ParseOptions(newlines_in_values=True),
                     convert_options=pacsv.ConvertOptions(
                         column_types={c: pa.string() for c in wanted},
                         include_columns=wanted,
                         strings_can_be_null=True,
+                        null_values=[""],  # texts such as NA are values
                     ),
                 )
                 yield from table.select(wanted).cast(arrow_schema).to_batches()

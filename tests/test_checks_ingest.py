@@ -92,3 +92,13 @@ def test_load_sales_keeps_repeats(spark, odd):
     valid = ingest.load_sales_file(spark, odd)
     assert valid.count() <= raw.count()
     assert valid.count() + ingest.rejected_sales(raw).count() == raw.count()
+
+
+def test_quoted_quotes_and_extra_fields(spark, scratch_dir):
+    # Made-up sales: one name holds quotes and a comma, the other line has a field too many.
+    sale = '"{{A0000000-0000-0000-0000-00000000000{}}}","250000","2024-03-01 00:00","AB1 2CD","D","N","F",{},"","HIGH ST","","TOWN","DISTRICT","COUNTY","A","A"{}'
+    with open(f"{scratch_dir}/sales.csv", "w") as f:
+        f.write(sale.format(1, '"THE ""OLD"", MILL"', "") + "\n" + sale.format(2, '"3"', ',"X"') + "\n")
+    df = ingest.read_sales_files(spark, f"{scratch_dir}/sales.csv", "2025-01-20 06:00:00", mark_malformed=True)
+    found = df.select("paon", ingest.reject_reason(df)).collect()
+    assert sorted(map(tuple, found)) == [("3", "malformed_row"), ('THE "OLD", MILL', None)]

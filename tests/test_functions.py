@@ -12,6 +12,7 @@ from areastats.functions.numbers import (
     count_label,
     fallback_label,
     money_label,
+    percentage,
     round_half_even,
     whole_number_label,
 )
@@ -33,6 +34,7 @@ def test_round_half_even_matches_numpy(spark, values):
         got = [r[0] for r in df.select(round_half_even(F.col("x"), digits)).collect()]
         want = [float(np.round(v, digits)) for v in values]
         assert got == want, digits
+from areastats.functions import percentage
 
 
 def test_round_half_even_known(spark):
@@ -87,3 +89,8 @@ def test_keys_known(spark):
     assert [r["text"] for r in rows] == ["0601", "3615", "0612"]
     assert [(r["state"], r["district"]) for r in rows] == [(6, 1), (36, 15), (6, 12)]
     assert [r["again"] for r in rows] == [601, 3615, 612]
+
+
+def test_percentage_rounds_exact_ties_to_even(spark):
+    row = spark.sql("SELECT 23 AS part, 80 AS whole").select(percentage(F.col("part"), F.col("whole"), 1)).first()
+    assert row[0] == 28.8

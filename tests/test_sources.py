@@ -138,3 +138,11 @@ def test_zipped_csv_one_archive_many_members(spark, sf001, scratch_dir):
     got = files.read_zipped_csv(spark, f"{scratch_dir}/one.zip", "Data/multi_csv/", ["pcds", "pcon"])
     assert got.count() == len(pdf)
     _same_rows(levy.postcode_lookup(got), levy.postcode_lookup(read_table(spark, sf001, "postcodes")))
+
+
+def test_shards_with_columns_in_another_order(spark, scratch_dir):
+    for name, text in {"a": "pcd,pcds,lat\nAB12CD,AB1 2CD,1\n", "b": "lat,pcds,pcd\n2,EF3 4GH,EF34GH\n"}.items():
+        with open(f"{scratch_dir}/{name}.csv", "w") as f:
+            f.write(text)
+    rows = files.read_csv_shards(spark, f"{scratch_dir}/*.csv", ["pcds", "lat"]).collect()
+    assert sorted(map(tuple, rows)) == [("AB1 2CD", "1"), ("EF3 4GH", "2")]
