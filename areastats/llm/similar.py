@@ -56,9 +56,9 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sets = [s & np.uint64(COUNTERS - 1) for _, s in _shingle_sets(batch.column("text"), words)]
-            if sets:
-                total += np.bincount(np.concatenate(sets).astype(np.int64), minlength=COUNTERS)
+            for _, found in _shingle_sets(batch.column("text"), words):
+                # The shingles of one text are distinct, but several may share a counter.
+                np.add.at(total, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
         strips = total.astype("<u4").reshape(-1, STRIP)
         yield pa.RecordBatch.from_pydict(
             {"strip": pa.array(range(len(strips)), pa.int32()), "counts": pa.array([x.tobytes() for x in strips], pa.binary())}

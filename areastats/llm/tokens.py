@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time, which bounds the memory of a task.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Distinct pieces a worker process remembers before it starts afresh.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 
 LETTER, DIGIT, BREAK, SPACE, MARK, OTHER = 1, 2, 3, 4, 5, 0
 
