@@ -195,30 +195,36 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # The matrix: a cell for each class and token, in the rows that more than one class has.
     row = Window.partitionBy("token")
-    cells = sets.where("tokens is not null").select("class", "n_shingles", F.posexplode("tokens").alias("at", "token"))
-    cells = cells.withColumn("_several", F.min("class").over(row) != F.max("class").over(row))
-    rest = (F.col("n_shingles") - F.col("at")).alias("rest")
-    cells = materialized(cells.where("_several").select("token", "class", F.col("n_shingles").alias("size"), rest).distinct())
-
-    used = materialized(cells.select("class").distinct())
-    samples = sets.where("tokens is not null").join(used, "class").groupBy("class")
-    samples = materialized(samples.agg(F.first("n_shingles").alias("size"), F.first("sample").alias("sample")))
+    cells = sets.where("tokens is not null").select("class", F.col("n_shingles").alias("size"), F.posexplode("tokens").alias("at", "token"))
+    cells = cells.withColumn("low", F.min("class").over(row)).withColumn("high", F.max("class").over(row)).where("low != high")
+    cells = cells.withColumn("rest", F.col("size") - F.col("at")).drop("at").distinct()
 
     # In each row, every class is compared with the two of about its size that come first by two orders.
     # The first order prefers classes with few rarer shingles: of near copies, that which the others come from.
-    pairs = None
-    for order in (F.col("size") - F.col("rest"), F.xxhash64("class")):
-        band = F.floor(F.log("size") / F.lit(np.log(100 / percent)))
-        near = Window.partitionBy("token", band).orderBy(order, "class")
-        chosen = cells.withColumn("one", F.first(F.struct("class", "size", "rest")).over(near)).where("class != one.class")
-        chosen = chosen.where(_reachable("size", "rest", "one.size", "one.rest", percent)).select(*_ordered("class", "one.class"))
-        pairs = chosen if pairs is None else pairs.unionByName(chosen)
-    tested = materialized(pairs.distinct())
+    # A row of two classes is settled by comparing them, whatever their sizes.
+    cells = cells.withColumn("several", F.max(~F.col("class").isin(F.col("low"), F.col("high"))).over(row))
+    band = F.when(F.col("several"), F.floor(F.log("size") / F.lit(np.log(100 / percent))))
+    near = Window.partitionBy("token", band)
+    for name, order in (("one", F.col("size") - F.col("rest")), ("two", F.xxhash64("class"))):
+        cells = cells.withColumn(name, F.min(F.struct(order.alias("order"), "class", "size", "rest")).over(near))
+    mates = [
+        F.when((F.col("class") != F.col(f"{x}.class")) & _reachable("size", "rest", f"{x}.size", f"{x}.rest", percent), F.col(f"{x}.class"))
+        for x in ("one", "two")
+    ]
+    mates = F.array_distinct(F.array_compact(F.array(*mates))).alias("mates")
+    cells = materialized(cells.select("token", "class", "size", "rest", "several", mates))
+    tested = materialized(cells.select("class", F.explode("mates").alias("mate")).select(*_ordered("class", "mate")).distinct())
+    cells = cells.where("several").drop("several", "mates")
+
+    used = cells.select("class").unionByName(tested.select(F.explode(F.array("a", "b")).alias("class")))
+    used = materialized(used.distinct())
+    samples = sets.where("tokens is not null").join(used, "class").groupBy("class")
+    samples = materialized(samples.agg(F.first("n_shingles").alias("size"), F.first("sample").alias("sample")))
     close = _possible(tested, samples, percent)
     links = _linked(close, _shingles_of(docs, classes, close, words), percent)
     groups = _groups(used, links)
 
-    opened = _possible(_opened(cells.join(groups, "class"), samples, tested, percent), samples, percent)
+    opened = _opened(cells.join(groups, "class"), samples, tested, percent)
     if opened.head(1):
         links = links.unionByName(_linked(opened, _shingles_of(docs, classes, opened, words), percent))
         groups = _groups(used, links)
@@ -246,11 +252,13 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     """Pairs of classes from different groups that the groups' unions allow to be similar enough.
 
     ``tested`` pairs are known; a group of one class is not asked about them again.
+    ``cells`` holds the rows that these pairs have not settled.
     """
     row = Window.partitionBy("token")
     mixed = cells.withColumn("_mixed", F.min("group").over(row) != F.max("group").over(row)).where("_mixed")
     mixed = materialized(mixed.select("token", "class", "size", "rest", "group"))
-    heads = cells.select("class", "group").distinct().groupBy("group").agg(F.count("*").alias("_members"))
+    inhabited = materialized(cells.select("class", "group").distinct())
+    heads = inhabited.groupBy("group").agg(F.count("*").alias("_members"), F.min("class").alias("_first"))
     # The cells of the matrix: groups by token, with the range of their members' sizes.
     there = mixed.groupBy("token", F.col("group").alias("other")).agg(
         F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("most")
@@ -260,7 +268,7 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     asked = mixed.join(there, "token").where(fits & (F.col("group") != F.col("other"))).select("class", "size", "other").distinct()
     known = tested.select(F.col("a").alias("class"), F.col("b").alias("other"))
     known = known.unionByName(tested.select(F.col("b").alias("class"), F.col("a").alias("other")))
-    alone = heads.where("_members = 1").select(F.col("group").alias("other"))
+    alone = heads.where("_members = 1 and _first = `group`").select(F.col("group").alias("other"))
     asked = materialized(asked.join(known.join(alone, "other", "left_semi"), ["class", "other"], "left_anti"))
 
     # What a class has and no member of the group does is missing from every one of them.  The union of a
@@ -269,7 +277,9 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip")
     in_strip = F.filter("sample", lambda x: F.pmod(x, F.col("strips")) == F.col("strip"))
     part = F.when(F.col("strips") == 1, F.col("sample")).otherwise(in_strip).alias("part")
-    members = cells.select("class", F.col("group").alias("other")).distinct().join(asked.select("other").distinct(), "other")
+    members = inhabited.select("class", F.col("group").alias("other")).join(asked.select("other").distinct(), "other")
+    members = materialized(members)
+    samples = materialized(samples.join(members.select("class").unionByName(asked.select("class")).distinct(), "class"))
     union = members.join(strips, "other").join(samples, "class").select("other", "strips", "sample", strip)
     union = union.select("other", "strip", part).groupBy("other", "strip").agg(F.collect_list("part").alias("parts"))
     union = union.select("other", "strip", F.array_distinct(F.flatten("parts")).alias("union"))
@@ -290,7 +300,7 @@ def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: in
     close = F.least("size", "member_size") * 100 >= F.greatest("size", "member_size") * percent
     close &= _reachable("size", "rest", "member_size", "member_rest", percent)
     pairs = pairs.where(close).select(*_ordered("class", "member")).distinct()
-    return pairs.join(tested, ["a", "b"], "left_anti")
+    return _possible(pairs.join(tested, ["a", "b"], "left_anti"), samples, percent)
 
 
 def without_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
