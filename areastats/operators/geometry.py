@@ -111,11 +111,13 @@ def fit_to_page(
 ) -> Column:
     """Scale uniformly into the page, center, and flip y (page y grows downwards).
 
-    ``box`` holds x_min, x_max, y_min, y_max of the whole layer.
+    ``box`` holds x_min, x_max, y_min, y_max of the whole layer; all are None for an empty one.
+    A layer without width or height is scaled by its other side, a single point just centered.
     """
-    x0, y0 = float(box["x_min"]), float(box["y_min"])
-    dx, dy = float(box["x_max"]) - x0, float(box["y_max"]) - y0
-    s = min((width - 2 * padding) / dx, (height - 2 * padding) / dy)
+    x0, x1, y0, y1 = (float(box[k] or 0) for k in ("x_min", "x_max", "y_min", "y_max"))
+    dx, dy = x1 - x0, y1 - y0
+    scales = [(page - 2 * padding) / side for page, side in ((width, dx), (height, dy)) if side]
+    s = min(scales, default=1.0)
     off_x = (width - dx * s) / 2
     off_y = (height - dy * s) / 2
 

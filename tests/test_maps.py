@@ -96,6 +96,25 @@ def test_fit_to_page_known(spark):
     assert pts[0] == pytest.approx([40.0, 630.0]) and pts[1] == pytest.approx([760.0, 270.0])
 
 
+@pytest.mark.parametrize(
+    ("points", "expected"),
+    [
+        ([[5.0, 7.0], [5.0, 7.0]], [[50.0, 50.0], [50.0, 50.0]]),
+        ([[5.0, 0.0], [5.0, 8.0]], [[50.0, 90.0], [50.0, 10.0]]),
+        ([[0.0, 7.0], [8.0, 7.0]], [[10.0, 50.0], [90.0, 50.0]]),
+    ],
+)
+def test_fit_to_page_without_width_or_height(spark, points, expected):
+    df = spark.createDataFrame([(("Polygon", [[points]]),)], T.StructType([T.StructField("geometry", schemas.GEOMETRY)]))
+    box = geo.extent(df).first().asDict()
+    fitted = df.select(geo.fit_to_page(F.col("geometry"), box, 100, 100, 10).alias("geometry")).first()["geometry"]
+    assert fitted["coordinates"][0][0] == expected
+
+
+def test_fitting_an_empty_layer_gives_no_rows(spark):
+    assert maps.fitted(spark.createDataFrame([], schemas.UK_BOUNDARIES)).collect() == []
+
+
 def test_hex_center_and_polygon_known(spark):
     cells = spark.createDataFrame([("a", 42, 0), ("b", 72, -46), ("c", 57, -23)], "gss string, q int, r int")
     got = {r["gss"]: (r["x"], r["y"]) for r in maps.cell_positions(cells).collect()}
