@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark removes a query's shuffle files as soon as the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession) -> str:
     """Folder for intermediate tables that every executor and the driver share.
@@ -22,11 +25,17 @@ def materialized(df: DataFrame, folder: str | None = None) -> DataFrame:
 
     Later passes read the written rows instead of recomputing the plan behind
     them, and see exactly the same rows.  The lineage is cut, so a lost executor
-    costs a re-read.  ``folder`` defaults to the session's :func:`work_folder`.
+    costs a re-read.  Nothing reads the shuffle files of the write again, so they go
+    when it ends.  ``folder`` defaults to the session's :func:`work_folder`.
     The tables stay until the owner of that folder clears it, since frames that
     were returned to a caller may still read them.
     """
     spark = df.sparkSession
     path = f"{(folder or work_folder(spark)).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    cleanup = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, cleanup)
     return spark.read.schema(df.schema).parquet(path)
