@@ -11,6 +11,8 @@ sale, so the sales table is scanned once whatever the number of thresholds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -312,6 +314,31 @@ def regions(
     ).select(F.col("threshold").cast("bigint").alias("threshold"), "region", "areas", "num_sales", "revenue", "households")
 
 
+def impact_by_tenure(sales: DataFrame, thresholds: Sequence[int] = LEVY_THRESHOLDS, amount: int = LEVY_AMOUNT) -> DataFrame:
+    """Per threshold, property type and tenure: all sales, those that the levy hits, their prices and revenue.
+
+    Sales count with or without a known postcode.  A pair of type and tenure without a
+    sale above a threshold has a row with 0 sales there and NULL prices.
+    """
+    pair = ["property_type", "duration"]
+    year = materialized(sales_of_year(sales, columns=[*SALE_COLUMNS, *pair]).select(*pair, "uprated_price"))
+    limits = F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in thresholds])).alias("threshold")
+    pairs = year.groupBy(*pair).agg(F.count(F.lit(1)).alias("all_sales")).select(limits, *pair, "all_sales")
+    stats = area_stats(explode_thresholds(year, "uprated_price", thresholds), ["threshold", *pair], "uprated_price")
+    same = reduce(and_, [pairs[c].eqNullSafe(stats[c]) for c in ("threshold", *pair)])
+    num = F.coalesce(stats["num_sales"], F.lit(0))
+    return pairs.join(stats, same, "left").select(
+        pairs["threshold"],
+        *[pairs[c] for c in pair],
+        "all_sales",
+        num.cast("bigint").alias("num_sales"),
+        (F.lit(100.0) * num / F.col("all_sales")).alias("share_pct"),
+        "mean_price",
+        "median_price",
+        flat_levy(num, amount).alias("estimated_annual_revenue"),
+    )
+
+
 def impact_by_region_and_type(
     sales: DataFrame,
     postcodes: DataFrame,
@@ -532,6 +559,11 @@ def regional_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions(*_t(spark, data_dir, "property_sales", "postcodes", "household_census", "uk_hexes"))
 
 
+def threshold_impact_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the levy reaches freehold and leasehold homes of each property type."""
+    return impact_by_tenure(read_table(spark, data_dir, "property_sales"))
+
+
 def threshold_impact_by_region_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levy impact per map region and property type."""
     return impact_by_region_and_type(*_t(spark, data_dir, "property_sales", "postcodes", "uk_hexes"))

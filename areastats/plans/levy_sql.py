@@ -171,6 +171,22 @@ SELECT * FROM impact WHERE constituency_name IN (SELECT name FROM wanted)
 
 # Levy impact per (threshold, region, property type): sales matched to a constituency code,
 # regions from the hex layout (NULL when a code has no cell).
+THRESHOLD_IMPACT_BY_TENURE = f"""
+WITH {_SALES},
+y AS (
+  SELECT property_type, duration, price * (154.030::DOUBLE / 148.743::DOUBLE) AS uprated
+  FROM cur WHERE starts_with(date, '2024')
+)
+SELECT CAST(threshold AS BIGINT) AS threshold, property_type, duration, count(*) AS all_sales,
+       count(*) FILTER (uprated >= threshold) AS num_sales,
+       100.0::DOUBLE * count(*) FILTER (uprated >= threshold) / count(*) AS share_pct,
+       round_even(avg(uprated) FILTER (uprated >= threshold), 0) AS mean_price,
+       round_even(median(uprated) FILTER (uprated >= threshold), 0) AS median_price,
+       CAST(2000 * count(*) FILTER (uprated >= threshold) AS BIGINT) AS estimated_annual_revenue
+FROM y CROSS JOIN thr
+GROUP BY 1, 2, 3
+"""
+
 THRESHOLD_IMPACT_BY_REGION_AND_TYPE = f"""
 WITH {_SALES},
 hx AS (SELECT DISTINCT gss, region FROM uk_hexes),

@@ -31,6 +31,7 @@ CASES = [
         levy_sql.THRESHOLD_IMPACT_BY_REGION_AND_TYPE,
         ["threshold", "region", "property_type"],
     ),
+    (levy.threshold_impact_by_tenure, levy_sql.THRESHOLD_IMPACT_BY_TENURE, ["threshold", "property_type", "duration"]),
     (levy.monthly_high_value_sales, levy_sql.MONTHLY_HIGH_VALUE_SALES, ["sale_month"]),
 ]
 
@@ -49,6 +50,21 @@ def _sale(tid, price, postcode, status="A", published=dt.datetime(2025, 1, 20)):
             "TOWN", "DISTRICT", "COUNTY", "A", status, published)
 
 
+def test_known_impact_by_tenure(spark):
+    # Prices are uprated by 154.030 / 148.743; a sale without a postcode or a tenure counts too.
+    kinds = [("t1", 1448514, "F"), ("t2", 2000000, "F"), ("t3", 100000, "F"), ("t4", 100000, "L"), ("t5", 3000000, None)]
+    rows = [(*(sale := _sale(t, price, None))[:6], tenure, *sale[7:]) for t, price, tenure in kinds]
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in levy.impact_by_tenure(spark.createDataFrame(rows, schemas.PROPERTY_SALES)).collect()}
+    assert got == {
+        (1500000, "D", "F"): (3, 2, pytest.approx(200 / 3), 1785545.0, 1785545.0, 4000),
+        (2000000, "D", "F"): (3, 1, pytest.approx(100 / 3), 2071089.0, 2071089.0, 2000),
+        (1500000, "D", "L"): (1, 0, 0.0, None, None, 0),
+        (2000000, "D", "L"): (1, 0, 0.0, None, None, 0),
+        (1500000, "D", None): (1, 1, 100.0, 3106634.0, 3106634.0, 2000),
+        (2000000, "D", None): (1, 1, 100.0, 3106634.0, 3106634.0, 2000),
+    }
+
+
 def test_known_area_impact(spark):
     sales = spark.createDataFrame(
         [
