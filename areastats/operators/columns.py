@@ -66,6 +66,10 @@ def union_layers(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+# Parts into which the facts of every key are split for a lookup.
+SALTS = 16
+
+
 def left_lookup(
     facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -75,18 +79,22 @@ def left_lookup(
     key is NULL or unmatched gets NULLs.  In a shuffled join all facts with a
     NULL key would land in the NULL key's one partition, so their join key is
     replaced by a hash of the row, spreading them over every partition, and
-    the join condition refuses them.  Facts are computed once (one join, no
+    the join condition refuses them.  The same hash deals the facts of each key to
+    ``SALTS`` parts, and the lookup is repeated for every part, so a key that many
+    facts share is spread as well.  Facts are computed once (one join, no
     split and union).  The planner broadcasts the lookup when its measured
     size allows.
     """
     picked = lookup.select(F.col(lookup_key).alias("_lookup_key"), *[F.col(c) for c in columns])
+    picked = picked.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     has_key = F.col(fact_key).isNotNull()
     # Map columns cannot be hashed; without any other column the input partition spreads the rows.
     hashable = [F.col(f.name) for f in facts.schema.fields if not isinstance(f.dataType, T.MapType)]
-    row_hash = (F.xxhash64(*hashable) if hashable else F.spark_partition_id()).cast("string")
-    spread = F.coalesce(F.col(fact_key).cast("string"), F.concat(F.lit("\u0000"), row_hash))
-    x = facts.withColumns({"_join_key": spread, "_has_key": has_key})
-    joined = x.join(picked, (x["_join_key"] == picked["_lookup_key"]) & x["_has_key"], "left")
+    row_hash = F.xxhash64(*hashable) if hashable else F.spark_partition_id()
+    spread = F.coalesce(F.col(fact_key).cast("string"), F.concat(F.lit("\u0000"), row_hash.cast("string")))
+    x = facts.withColumns({"_join_key": spread, "_has_key": has_key, "_salt": F.pmod(row_hash, F.lit(SALTS)).cast("int")})
+    same = (x["_join_key"] == picked["_lookup_key"]) & (x["_salt"] == picked["_part"])
+    joined = x.join(picked, same & x["_has_key"], "left")
     return joined.select(*[x[c] for c in facts.columns], *[picked[c] for c in columns])
 
 

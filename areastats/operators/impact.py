@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from areastats.functions.keys import normalize_key
 from areastats.functions.numbers import round_half_even
 from areastats.operators.columns import left_lookup
-from areastats.operators.weighted import exact_median
+from areastats.operators.ordered import running_total, value_reaching
 
 
 def uprate_factor(index: Mapping[str, float], from_period: str, to_period: str) -> float:
@@ -50,8 +50,8 @@ def geocode(
     """Attach the area of every fact through its key; a key in several areas gives a row per area.
 
     Every fact is kept; facts without a key or without a match get a NULL
-    area.  Facts without a key are spread over all partitions instead of
-    piling into the NULL key's one (see :func:`left_lookup`).
+    area.  Neither facts without a key nor those of a frequent one pile into one
+    partition (see :func:`left_lookup`).
     """
     return left_lookup(facts, lookup, fact_key, lookup_key, [area])
 
@@ -76,18 +76,16 @@ def collapse_categories(
 
 def area_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Count, mean, exact median (middle pair averaged) and sum per group, rounded half-even."""
-    basic = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("num_sales"),
-        F.avg(value).alias("_mean"),
-        F.sum(value).alias("_total"),
-    )
-    median = exact_median(df, by, value, out="_median")
-    return basic.join(median, list(by), "left").select(
-        *by,
-        "num_sales",
-        round_half_even(F.col("_mean")).alias("mean_price"),
-        round_half_even(F.col("_median")).alias("median_price"),
-        round_half_even(F.col("_total")).alias("total_value"),
+    # One row per distinct value carries all four statistics; NULL values only count as rows.
+    values = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_n"))
+    ran = running_total(values, "_n", value, by, total_col="_all")
+    middle = [value_reaching(rank, value) for rank in (F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1)]
+    total = F.sum(F.col(value) * F.col("_n"))
+    return ran.groupBy(*by).agg(
+        F.sum("_rows").alias("num_sales"),
+        round_half_even(total / F.nullif(F.sum("_n"), F.lit(0))).alias("mean_price"),
+        round_half_even((middle[0] + middle[1]) / 2).alias("median_price"),
+        round_half_even(total).alias("total_value"),
     )
 
 

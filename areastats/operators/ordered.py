@@ -2,21 +2,15 @@
 
 Spark sends every row of an unpartitioned window to one task, and ``median``
 keeps a whole group's values in one aggregation buffer.  Both break when one
-group (or the whole table) is large or skewed.  The plans here split the order
-into value buckets first:
+group (or the whole table) is large or skewed.  One plan serves every size here:
 
-1. cut points from ``percentile_approx`` (a bounded sketch per group);
-2. every row gets a bucket: ``2 * (#cuts < v)``, plus 1 when ``v`` equals a cut,
-   so a value that holds many rows gets a bucket of its own;
-3. bucket totals (map-side combined, a few rows per group) and their exclusive
-   running sums give each bucket its offset;
-4. only then is a window needed, partitioned by (group, bucket).
+1. rows are range-partitioned by group and order, so a large group spans many
+   partitions, and written once together with their partition's number;
+2. the totals of each group's partitions (a few rows) give every part its offset;
+3. a window adds the running sum inside each part.
 
-For a running total a value bucket that holds a single repeated value is split
-again on the tie-break key, so no window partition holds more than about
-``1 / buckets`` of a group whatever the data.  For a value at a cumulative
-weight (medians, quantiles) only the bucket that crosses the target is sorted.
-The cut points shape the work, never the result: answers are exact.
+The range edges shape the work, never the result: both passes read the same
+written rows, and answers are exact.
 """
 
 from __future__ import annotations
@@ -26,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areastats.operators.reuse import materialized
+
 # Relative slack when comparing a floating running sum with a target weight, so
 # that summation order (which Spark does not fix) cannot move an exact tie.
 TIE_SLACK = 1e-12
@@ -55,205 +51,67 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _probabilities(buckets: int) -> list[float]:
-    return [i / buckets for i in range(1, buckets)]
-
-
-def _cuts(value: Column, buckets: int, accuracy: int) -> Column:
-    return F.array_sort(F.array_distinct(F.percentile_approx(value, _probabilities(buckets), accuracy)))
-
-
-def bucket_from_array(v: Column, cuts: Column) -> Column:
-    """Bucket of ``v`` against a sorted array of distinct cut points."""
-    below = F.size(F.filter(cuts, lambda c: c < v))
-    on_cut = F.exists(cuts, lambda c: c == v)
-    return below * F.lit(2) + F.when(on_cut, F.lit(1)).otherwise(F.lit(0))
-
-
-def bucket_from_literals(v: Column, cuts: Sequence[float]) -> Column:
-    """Bucket of ``v`` against literal cut points, as a balanced binary CASE tree.
-
-    The tree is about log2(len(cuts)) comparisons deep and stays inside
-    whole-stage code generation.
-    """
-    cuts = sorted(set(cuts))
-
-    def count_below(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.lit(cuts[mid]) < v, count_below(mid + 1, hi)).otherwise(count_below(lo, mid))
-
-    if not cuts:
-        return F.lit(0)
-    on_cut = v.isin(*cuts)
-    return count_below(0, len(cuts)) * F.lit(2) + F.when(on_cut, F.lit(1)).otherwise(F.lit(0))
-
-
-def _with_value_buckets(
-    df: DataFrame, order: str, partition_by: list[str], buckets: int, accuracy: int
-) -> DataFrame:
-    if partition_by:
-        cuts = df.groupBy(*partition_by).agg(_cuts(F.col(order), buckets, accuracy).alias("_cuts"))
-        return (
-            _join(df, cuts, partition_by)
-            .withColumn("_b", bucket_from_array(F.col(order), F.col("_cuts")))
-            .drop("_cuts")
-        )
-    # One group: at most buckets - 1 numbers come back to the driver.
-    row = df.agg(F.percentile_approx(F.col(order), _probabilities(buckets), accuracy).alias("c")).first()
-    cut_list = [c for c in (row["c"] or []) if c is not None]
-    return df.withColumn("_b", bucket_from_literals(F.col(order), cut_list))
-
-
-# Most value buckets for a running sum over a whole table (cut points are literals).
-MAX_TABLE_BUCKETS = 2048
-
-
-def _whole_table_buckets(df: DataFrame, at_least: int) -> int:
-    """Buckets for a whole-table running sum: two per shuffle partition, so every
-    task of the final window gets work and none holds more than a small share."""
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(at_least, min(MAX_TABLE_BUCKETS, 2 * shuffle))
-
-
 def running_total(
     df: DataFrame,
     weight: str | Column,
     order: str,
     partition_by: Sequence[str] = (),
     tiebreak: str | None = None,
-    buckets: int = 64,
-    accuracy: int = 10000,
     running_col: str = "running",
     total_col: str = "group_total",
 ) -> DataFrame:
     """Add the inclusive running sum of ``weight`` in ``(order, tiebreak)`` order.
 
     The running sum restarts for every ``partition_by`` group; ``total_col`` is
-    the group's total.  ``order`` must be non-NULL and numeric; ``tiebreak``
-    (numeric, unique among equal ``order`` values) makes the order total.
+    the group's total.  Where ``order`` repeats within a group, ``tiebreak`` must
+    tell the rows apart: it makes the order total and lets a frequent value span
+    several partitions.
     """
     group = list(partition_by)
-    w = _as_col(weight)
-    if not group:
-        buckets = _whole_table_buckets(df, buckets)
-    x = _with_value_buckets(df.withColumn("_w", w), order, group, buckets, accuracy)
-    if tiebreak is not None:
-        ties = (
-            x.where(F.col("_b") % 2 == 1)
-            .groupBy(*group, "_b")
-            .agg(_cuts(F.col(tiebreak), buckets, accuracy).alias("_tcuts"))
-        )
-        x = _join(x, ties, [*group, "_b"], "left").withColumn(
-            "_s",
-            F.when(F.col("_tcuts").isNull(), F.lit(0)).otherwise(
-                bucket_from_array(F.col(tiebreak), F.col("_tcuts"))
-            ),
-        ).drop("_tcuts")
-    else:
-        x = x.withColumn("_s", F.lit(0))
+    order_cols = [order] + ([tiebreak] if tiebreak else [])
+    ranged = df.withColumn("_w", _as_col(weight).cast("double")).repartitionByRange(*group, *order_cols)
+    x = materialized(ranged.withColumn("_part", F.spark_partition_id()))
 
-    keys = [*group, "_b", "_s"]
-    totals = x.groupBy(*keys).agg(F.sum("_w").alias("_t"))
+    keys = [*group, "_part"]
     whole = Window.partitionBy(*group)
-    before = whole.orderBy("_b", "_s").rowsBetween(_RUN, -1)
-    offsets = totals.select(
+    before = whole.orderBy("_part").rowsBetween(_RUN, -1)
+    offsets = x.groupBy(*keys).agg(F.sum("_w").alias("_t")).select(
         *keys,
         F.coalesce(F.sum("_t").over(before), F.lit(0.0)).alias("_off"),
         F.sum("_t").over(whole).alias(total_col),
     )
-    order_cols = [order] + ([tiebreak] if tiebreak else [])
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(_RUN, Window.currentRow)
     return (
         _join(x, offsets, keys)
         .withColumn(running_col, F.col("_off") + F.sum("_w").over(within))
-        .drop("_b", "_s", "_off", "_w")
+        .drop("_part", "_off", "_w")
     )
 
 
+def value_reaching(target: Column, value: str, running: str = "running") -> Column:
+    """Aggregate: the smallest ``value`` whose running weight reaches ``target``, else the largest."""
+    reached = F.col(running) >= target - F.lit(TIE_SLACK) * F.abs(target)
+    return F.coalesce(F.min(F.when(reached, F.col(value))), F.max(value))
+
+
 # A target given as a rule: the group's total weight (a Column) -> the absolute
 # cumulative weight wanted, e.g. ``lambda total: total / 2`` for a median.
 TargetRule = Callable[[Column], Column]
 
 
 def values_at_cumulative(
-    df: DataFrame,
-    value: str,
-    weight: str | Column,
-    targets: DataFrame | Sequence[TargetRule],
-    partition_by: Sequence[str] = (),
-    buckets: int = 64,
-    accuracy: int = 10000,
+    df: DataFrame, value: str, weight: str | Column, targets: Sequence[TargetRule], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """For each target, the smallest ``value`` whose cumulative weight reaches it.
 
-    ``targets`` is either a sequence of rules, each turning a group's total
-    weight into the cumulative weight wanted (``target_id`` is the rule's
-    position), or a DataFrame with the ``partition_by`` columns, ``target_id``
-    and ``target`` (an absolute cumulative weight).  Rules are evaluated on the
-    value histogram, which already holds every group's total, so they cost no
-    extra pass over the rows and no join.  Rows of ``df`` must have a non-NULL
-    value and a positive weight.  Returns ``partition_by + [target_id, value]``.
+    Each rule of ``targets`` turns a group's total weight into the cumulative
+    weight wanted; ``target_id`` is its position.  Equal values are merged before
+    they are ordered, so a frequent value costs one row.  Rows of ``df`` must have a
+    non-NULL value and a positive weight.  Returns ``partition_by + [target_id, value]``.
     """
     group = list(partition_by)
-    by_rule = not isinstance(targets, DataFrame)
-    constant_key = not group and not by_rule
-    if constant_key:
-        # Absolute targets for the whole table: one constant key pairs them with
-        # the histogram; both sides of that pairing are bounded.
-        df = df.withColumn("_all", F.lit(0))
-        targets = targets.withColumn("_all", F.lit(0))
-        group = ["_all"]
-    if not group:
-        buckets = _whole_table_buckets(df, buckets)
-    x = _with_value_buckets(
-        df.select(*group, value, _as_col(weight).alias("_w")), value, group, buckets, accuracy
-    )
-    hist = x.groupBy(*group, "_b").agg(F.sum("_w").alias("_t"))
-    # The histogram has a few rows per group (one table-wide group at most 2 * buckets).
-    whole = Window.partitionBy(*group)
-    upto = whole.orderBy("_b").rowsBetween(_RUN, Window.currentRow)
-    hist = hist.withColumn("_end", F.sum("_t").over(upto)).withColumn("_start", F.col("_end") - F.col("_t"))
-    if by_rule:
-        total = F.col("_total")
-        wanted = F.array(*[rule(total).cast("double") for rule in targets])
-        joined = hist.withColumn("_total", F.sum("_t").over(whole)).select(
-            *group, "_b", "_start", "_end", F.posexplode(wanted).alias("target_id", "target")
-        )
-    else:
-        joined = _join(targets, hist, group)
-    threshold = F.col("target") - F.lit(TIE_SLACK) * F.abs(F.col("target"))
-
-    # The crossing bucket: the first whose end reaches the target, else the last one.
-    bucket = F.struct(F.col("_b").alias("b"), F.col("_start").alias("start"))
-    crossing = (
-        joined.groupBy(*group, "target_id", "target")
-        .agg(
-            F.coalesce(
-                F.min_by(bucket, F.when(F.col("_end") >= threshold, F.col("_b"))),
-                F.max_by(bucket, F.col("_b")),
-            ).alias("_x")
-        )
-        .select(*group, "target_id", "target", F.col("_x.b").alias("_b"), F.col("_x.start").alias("_start"))
-    )
-    needed = crossing.select(*group, "_b").distinct()
-    values = (
-        _join(x, needed, [*group, "_b"], "left_semi")
-        .groupBy(*group, "_b", value)
-        .agg(F.sum("_w").alias("_vw"))
-    )
-    inside = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(_RUN, Window.currentRow)
-    values = values.withColumn("_cum", F.sum("_vw").over(inside))
-    picked = (
-        _join(crossing, values, [*group, "_b"])
-        .withColumn("_reach", F.col("_start") + F.col("_cum"))
-        .groupBy(*group, "target_id")
-        .agg(
-            F.coalesce(
-                F.min(F.when(F.col("_reach") >= threshold, F.col(value))),
-                F.max(F.col(value)),
-            ).alias(value)
-        )
-    )
-    return picked.drop("_all") if constant_key else picked
+    merged = df.groupBy(*group, value).agg(F.sum(_as_col(weight)).alias("_vw"))
+    ran = running_total(merged, "_vw", value, group)
+    picks = [value_reaching(rule(F.col("group_total")), value) for rule in targets]
+    picked = ran.groupBy(*group).agg(F.array(*picks).alias("_picked"))
+    return picked.select(*group, F.posexplode("_picked").alias("target_id", value)).where(F.col(value).isNotNull())

@@ -12,46 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.numbers import safe_ratio
-from areastats.operators.ordered import TIE_SLACK, running_total, values_at_cumulative
-
-
-# Largest group (in rows) whose median is computed inside one aggregation buffer;
-# bigger groups use the bucketed plans, which never hold a group in one buffer.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
+from areastats.operators.ordered import running_total, values_at_cumulative
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _largest_group(rows: DataFrame, group: Sequence[str]) -> int:
-    """Row count of the largest group (a one-number aggregate)."""
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.max("_n")).first()[0] or 0
-
-
-def _weighted_median_in_memory(rows: DataFrame, group: list[str], value: str, weight: str, out: str) -> DataFrame:
-    """Inverted-CDF weighted median from each group's sorted (value, weight) pairs.
-
-    Only for groups of a checked, bounded size: the pairs of a group are held
-    in one buffer and scanned once in ascending order.
-    """
-    pairs = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col(weight).alias("w"))))
-    per_group = rows.groupBy(*group).agg(pairs.alias("_pairs"), F.sum(weight).alias("_total"))
-    half = F.col("_total") / F.lit(2.0)
-    threshold = half - F.lit(1e-12) * F.abs(half)
-    start = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("ans"))
-
-    def step(acc: Column, p: Column) -> Column:
-        cum = acc["cum"] + p["w"]
-        hit = F.when(cum >= threshold, p["v"].cast("double"))
-        return F.struct(cum.alias("cum"), F.coalesce(acc["ans"], hit).alias("ans"))
-
-    scanned = F.aggregate(F.col("_pairs"), start, step)
-    last = F.element_at(F.col("_pairs"), -1)["v"].cast("double")
-    return per_group.select(*group, F.coalesce(scanned["ans"], last).alias(out))
-
-
 def indicator_flags(df: DataFrame, flags: Mapping[str, Column], within: Column | None = None) -> DataFrame:
     """Add 0/1 columns, 1 where the test (ANDed with ``within``) is true, NULL counting as false."""
     cols = {}
@@ -84,16 +51,11 @@ def weighted_median(
     weight: str,
     method: str = "inverted_cdf",
     out: str | None = None,
-    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Weighted median of ``value`` per group of ``by``.
 
     ``inverted_cdf`` (default): the smallest value whose ascending running weight
-    reaches half the group total.  When the largest group has at most
-    ``in_memory_limit`` rows (measured first), each group's sorted (value,
-    weight) pairs are scanned in one aggregation (``midpoint``: one window per
-    group); otherwise, or without a limit, the bucketed plans of
-    :mod:`areastats.operators.ordered` run, which never hold a group in one task.  ``midpoint``: merge equal values, give value i
+    reaches half the group total.  ``midpoint``: merge equal values, give value i
     the position (running weight through i - w_i / 2) / total and interpolate
     linearly at 0.5, clamped to the first and last value.  NULL values and
     weights <= 0 are skipped; groups without usable rows give no row.
@@ -102,20 +64,11 @@ def weighted_median(
     group = list(by)
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*group, value, weight)
     if method == "inverted_cdf":
-        if in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
-            return _weighted_median_in_memory(rows, group, value, weight, out)
         picked = values_at_cumulative(rows, value, weight, [lambda total: total / F.lit(2.0)], group)
         return picked.select(*group, F.col(value).alias(out))
     if method == "midpoint":
         merged = rows.groupBy(*group, value).agg(F.sum(weight).alias("_vw"))
-        if in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
-            # Bounded groups: one window per group over its distinct values.
-            upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ran = merged.withColumns(
-                {"running": F.sum("_vw").over(upto), "_total": F.sum("_vw").over(Window.partitionBy(*group))}
-            )
-        else:
-            ran = running_total(merged, "_vw", value, group, total_col="_total")
+        ran = running_total(merged, "_vw", value, group, total_col="_total")
         pos = ran.withColumn("_p", (F.col("running") - F.col("_vw") / F.lit(2.0)) / F.col("_total"))
         lo_hi = pos.groupBy(*group).agg(
             F.max_by(F.struct(F.col("_p").alias("p"), F.col(value).alias("v")), F.when(F.col("_p") <= 0.5, F.col("_p"))).alias("lo"),
@@ -139,36 +92,14 @@ def weighted_quantiles(
     weight: str,
     probabilities: Sequence[float],
     by: Sequence[str] = (),
-    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Weighted quantiles: for each p, the smallest value whose running weight reaches p * total.
 
-    Returns ``by + ['p', value]``.  With groups whose largest (measured first)
-    has at most ``in_memory_limit`` rows, one window per group runs over the
-    group's distinct values and one aggregation picks every level.  Otherwise,
-    and always for a whole table, only the value bucket that crosses each
-    target is sorted, so the cost is close to two aggregations and no group is
-    held in one task.  Both give the same exact answer.
+    Returns ``by + ['p', value]``.
     """
     group = list(by)
     probs = [float(p) for p in probabilities]
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*group, value, weight)
-    if group and in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
-        merged = rows.groupBy(*group, value).agg(F.sum(weight).alias("_vw"))
-        upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ran = merged.withColumns(
-            {"_cum": F.sum("_vw").over(upto), "_total": F.sum("_vw").over(Window.partitionBy(*group))}
-        )
-
-        def at(p: float):
-            target = F.col("_total") * F.lit(p)
-            reached = F.col("_cum") >= target - F.lit(TIE_SLACK) * F.abs(target)
-            return F.coalesce(F.min(F.when(reached, F.col(value))), F.max(F.col(value)))
-
-        picked = ran.groupBy(*group).agg(
-            F.array(*[F.struct(F.lit(p).alias("p"), at(p).alias(value)) for p in probs]).alias("_q")
-        )
-        return picked.select(*group, F.inline("_q"))
     rules = [lambda total, p=p: total * F.lit(p) for p in probs]
     picked = values_at_cumulative(rows, value, weight, rules, group)
     p_of = F.array(*[F.lit(p) for p in probs])[F.col("target_id")]
@@ -180,21 +111,12 @@ def exact_median(
     by: Sequence[str],
     value: str,
     out: str | None = None,
-    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Plain median per group, the middle pair averaged, NULL values skipped.
-
-    The size of the largest group is measured first (one small aggregate).  Up
-    to ``in_memory_limit`` values per group, Spark's ``median`` runs in one
-    aggregation; beyond it, the two middle order statistics come from
-    :func:`values_at_cumulative` with weight 1, so no group is ever held in one
-    aggregation buffer.  Both give the same exact answer.
     """
     out = out or value
     group = list(by)
     rows = df.where(F.col(value).isNotNull()).select(*group, value)
-    if in_memory_limit is not None and _largest_group(rows, group) <= in_memory_limit:
-        return rows.groupBy(*group).agg(F.median(value).alias(out))
     # With weight 1 the total is the row count n; the middle pair is at ranks
     # floor((n + 1) / 2) and floor(n / 2) + 1 (the same rank when n is odd).
     middle = [lambda n: F.floor((n + 1) / 2), lambda n: F.floor(n / 2) + 1]
@@ -253,8 +175,7 @@ def cumulative_share(
     """Weighted cumulative distribution in percent along ``(order, tiebreak)``.
 
     100 * running weight / total weight, a row per input row; never falls and
-    ends at 100.  Runs as a bucketed running total, never as a window over one
-    partition.
+    ends at 100.
     """
     ran = running_total(df, weight, order, tiebreak=tiebreak, total_col="_total")
     return ran.withColumn(out, F.lit(100.0) * F.col("running") / F.col("_total")).drop("running", "_total")

@@ -206,7 +206,6 @@ def approx_median_income_by_district(households: DataFrame) -> DataFrame:
         "household_weight",
         [0.5],
         by=["congressional_district_geoid"],
-        in_memory_limit=None,
     )
     return q.select("congressional_district_geoid", F.col("household_market_income").alias("median_household_income"))
 
@@ -222,8 +221,7 @@ def income_deciles_by_district(households: DataFrame, probabilities=DECILES) ->
     smallest income whose ascending running weight reaches p of the district's
     recipient weight (the median's rule at other levels).  Same households as
     the median: copies removed, recipients with a district id, a known income
-    and a positive weight.  Exact, from a value histogram and a sort of only
-    the buckets that cross a target, so no district is held in one task.
+    and a positive weight.  Exact, and no district is held in one task.
     """
     q = weighted_quantiles(
         recipient_households(households),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from areastats.operators.weighted import weighted_quantiles
 from areastats.plans import benefits, benefits_sql
 from areastats.sources import schemas
 from tests.oracle import assert_frames_match, duck, spark_pdf
@@ -113,29 +112,25 @@ def test_calibration_sums_to_target(spark, sf001):
     assert total == pytest.approx(benefits.NATIONAL_BENEFIT_TOTAL, rel=1e-12)
 
 
-@pytest.mark.parametrize("limit", [None, 0, 10**6])
-def test_median_paths_agree(spark, odd, limit):
-    """The in-memory and the bucketed median plans give the same answer."""
+def test_weighted_median_of_odd_rows(spark, odd):
     from areastats.operators.weighted import weighted_median
 
     from areastats.sources.tables import read_table
 
     hh = benefits.recipient_households(read_table(spark, odd, "households"))
-    got = weighted_median(hh, ["congressional_district_geoid"], "household_market_income", "household_weight",
-                          in_memory_limit=limit)
+    got = weighted_median(hh, ["congressional_district_geoid"], "household_market_income", "household_weight")
     want = duck(odd, benefits_sql.DISTRICT_WEIGHTED_MEDIAN_INCOME)
     assert_frames_match(spark_pdf(got.withColumnRenamed("household_market_income", "median_household_income")),
                         want, ["congressional_district_geoid"])
 
 
-@pytest.mark.parametrize("limit", [None, 10**6])
-def test_midpoint_paths_agree(spark, odd, limit):
+def test_midpoint_median_of_odd_rows(spark, odd):
     from areastats.operators.weighted import weighted_median
     from areastats.sources.tables import read_table
 
     hh = benefits.recipient_households(read_table(spark, odd, "households"))
     got = weighted_median(hh, ["congressional_district_geoid"], "household_market_income", "household_weight",
-                          method="midpoint", in_memory_limit=limit)
+                          method="midpoint")
     want = duck(odd, benefits_sql.DISTRICT_MEDIAN_INCOME_MIDPOINT)
     assert_frames_match(spark_pdf(got.withColumnRenamed("household_market_income", "median_household_income")),
                         want, ["congressional_district_geoid"])
@@ -160,12 +155,3 @@ def test_income_deciles_known_answer(spark):
     want = {0.1: 10.0, 0.2: 20.0, 0.3: 30.0, 0.4: 30.0, 0.5: 40.0, 0.6: 40.0, 0.7: 40.0, 0.8: 40.0, 0.9: 40.0}
     got = {round(r["p"], 1): r["income"] for r in benefits.income_deciles_by_district(households).collect()}
     assert got == want
-    bucketed = weighted_quantiles(
-        benefits.recipient_households(households),
-        "household_market_income",
-        "household_weight",
-        benefits.DECILES,
-        by=["congressional_district_geoid"],
-        in_memory_limit=None,
-    )
-    assert {round(r["p"], 1): r["household_market_income"] for r in bucketed.collect()} == want

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from areastats.operators.columns import left_lookup
+from areastats.operators.impact import area_stats
 from areastats.operators.ordered import running_total, values_at_cumulative
 from areastats.operators.weighted import exact_median, weighted_median, weighted_quantiles
 
@@ -29,7 +31,7 @@ def _skewed_rows(n=4000, seed=5):
 def test_grouped_running_total_matches_cumsum(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double, w double")
-    got = running_total(df, "w", "v", ["g"], tiebreak="id", buckets=16).toPandas().set_index("id")
+    got = running_total(df, "w", "v", ["g"], tiebreak="id").toPandas().set_index("id")
     pdf = pd.DataFrame(rows, columns=["id", "g", "v", "w"]).sort_values(["g", "v", "id"])
     pdf["want"] = pdf.groupby("g").w.cumsum()
     pdf["total"] = pdf.groupby("g").w.transform("sum")
@@ -38,14 +40,13 @@ def test_grouped_running_total_matches_cumsum(spark):
         assert got.loc[r.id, "group_total"] == pytest.approx(r.total)
 
 
-def test_exact_median_paths_agree_under_skew(spark):
+def test_exact_median_under_skew(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double, w double")
-    bucketed = {r[0]: r[1] for r in exact_median(df, ["g"], "v", in_memory_limit=0).collect()}
-    in_memory = {r[0]: r[1] for r in exact_median(df, ["g"], "v").collect()}
+    got = {r[0]: r[1] for r in exact_median(df, ["g"], "v").collect()}
     pdf = pd.DataFrame(rows, columns=["id", "g", "v", "w"])
     want = pdf.groupby("g").v.median().to_dict()
-    assert bucketed == pytest.approx(want) and in_memory == pytest.approx(want)
+    assert got == pytest.approx(want)
 
 
 def _brute_weighted_quantile(values, weights, p):
@@ -71,24 +72,18 @@ def test_weighted_quantiles_property(spark, rows):
     df = spark.createDataFrame([(g, float(v), float(w)) for g, v, w in rows], "g int, v double, w double")
     probs = [0.1, 0.5, 0.9]
     got = {(r["g"], round(r["p"], 2)): r["v"] for r in weighted_quantiles(df, "v", "w", probs, by=["g"]).collect()}
-    bucketed = {
-        (r["g"], round(r["p"], 2)): r["v"]
-        for r in weighted_quantiles(df, "v", "w", probs, by=["g"], in_memory_limit=None).collect()
-    }
+    med = {r[0]: r[1] for r in weighted_median(df, ["g"], "v", "w").collect()}
     for g in {r[0] for r in rows}:
         vals = [float(v) for gg, v, _ in rows if gg == g]
         ws = [float(w) for gg, _, w in rows if gg == g]
         for p in probs:
             assert got[(g, p)] == _brute_weighted_quantile(vals, ws, p)
-            assert bucketed[(g, p)] == _brute_weighted_quantile(vals, ws, p)
-    med = {r[0]: r[1] for r in weighted_median(df, ["g"], "v", "w", in_memory_limit=None).collect()}
-    med_mem = {r[0]: r[1] for r in weighted_median(df, ["g"], "v", "w").collect()}
-    assert med == med_mem
+        assert med[g] == _brute_weighted_quantile(vals, ws, 0.5)
 
 
 def test_values_at_cumulative_whole_table(spark):
     df = spark.createDataFrame([(float(v), 1.0) for v in range(1, 101)], "v double, w double")
-    targets = spark.createDataFrame([(0, 1.0), (1, 50.0), (2, 100.0)], "target_id int, target double")
+    targets = [lambda total: total / 100, lambda total: total / 2, lambda total: total]
     got = {r[0]: r[1] for r in values_at_cumulative(df, "v", "w", targets).collect()}
     assert got == {0: 1.0, 1: 50.0, 2: 100.0}
 
@@ -130,22 +125,17 @@ def test_left_lookup_keeps_every_fact_and_spreads_null_keys(spark):
     assert parts > 1
 
 
-def test_null_group_is_a_group_on_every_path(spark):
+def test_null_group_is_a_group_like_any_other(spark):
     rows = [(None if i % 4 == 0 else f"g{i % 3}", float(i % 17), float(1 + i % 5), i) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, v double, w double, id long")
+    groups = {r[0] for r in rows}
     probs = [0.25, 0.5, 0.75]
-    def key(r):
-        return (r[0] is None, r[0] or "", r[1])
-
-    mem = sorted((tuple(r) for r in weighted_quantiles(df, "v", "w", probs, by=["g"]).collect()), key=key)
-    bucketed = sorted(
-        (tuple(r) for r in weighted_quantiles(df, "v", "w", probs, by=["g"], in_memory_limit=None).collect()), key=key
-    )
-    assert mem == bucketed and any(r[0] is None for r in mem)
+    got = {(r["g"], r["p"]): r["v"] for r in weighted_quantiles(df, "v", "w", probs, by=["g"]).collect()}
+    of = {g: [r for r in rows if r[0] == g] for g in groups}
+    assert got == {(g, p): _brute_weighted_quantile([r[1] for r in of[g]], [r[2] for r in of[g]], p) for g in groups for p in probs}
     med = {r[0]: r[1] for r in exact_median(df, ["g"], "v").collect()}
-    med_b = {r[0]: r[1] for r in exact_median(df, ["g"], "v", in_memory_limit=0).collect()}
-    assert med == med_b and None in med
-    ran = {r["id"]: r["running"] for r in running_total(df, "w", "v", ["g"], tiebreak="id", buckets=8).collect()}
+    assert med == {g: statistics.median(r[1] for r in of[g]) for g in groups}
+    ran = {r["id"]: r["running"] for r in running_total(df, "w", "v", ["g"], tiebreak="id").collect()}
     for g in {r[0] for r in rows}:
         members = sorted((v, i, w) for gg, v, w, i in rows if gg == g)
         total = 0.0
@@ -154,6 +144,28 @@ def test_null_group_is_a_group_on_every_path(spark):
             assert math.isclose(ran[i], total)
 
 
+def test_left_lookup_spreads_a_frequent_key(spark):
+    facts = spark.range(30000).selectExpr("id", "if(id % 3 = 0, 'hot', concat('k', id)) as key")
+    lookup = facts.select("key").distinct().withColumn("area", F.upper("key"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = left_lookup(facts, lookup, "key", "key", ["area"]).withColumn("p", F.spark_partition_id())
+        sizes = [r["count"] for r in joined.where("area = upper(key)").groupBy("p").count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 30000 and max(sizes) < 30000 / 8
+
+
+def test_area_stats_of_a_skewed_group_with_missing_values(spark):
+    rows = [("hot", 5.0)] * 30 + [("hot", None), ("a", 1.0), ("a", 4.0), ("a", 10.0), ("a", 11.0), (None, 2.0), ("none", None)]
+    got = {r[0]: tuple(r)[1:] for r in area_stats(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    assert got == {"hot": (31, 5.0, 5.0, 150.0), "a": (4, 6.0, 7.0, 26.0), None: (1, 2.0, 2.0, 2.0), "none": (1, None, None, None)}
+
+
 def test_left_lookup_with_a_map_column(spark):
     facts = spark.createDataFrame([(1, "k1", {"a": 1}), (2, None, {"b": 2})], "id long, key string, tags map<string,int>")
     lookup = spark.createDataFrame([("k1", "x")], "key string, area string")

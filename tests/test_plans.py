@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from areastats.operators import ordered
 from areastats.plans import benefits, income, levy
 
 
@@ -36,9 +37,13 @@ def test_sales_scan_is_pruned(spark, sf001):
     assert sales and all(len(s.split(",")) <= 6 for s in sales)
 
 
-def test_period_filter_reaches_scan(spark, sf001):
-    plan = _plan(income.recipient_income_curve(spark, sf001))
-    assert "EqualTo(period,2025-10)" in plan
+def test_period_filter_reaches_scan(spark, sf001, monkeypatch):
+    # The table is read by the step that writes the ordered rows.
+    written = []
+    write = ordered.materialized
+    monkeypatch.setattr(ordered, "materialized", lambda df: written.append(_plan(df)) or write(df))
+    income.recipient_income_curve(spark, sf001)
+    assert len(written) == 1 and "EqualTo(period,2025-10)" in written[0]
 
 
 def test_curve_window_is_partitioned(spark, sf001):
@@ -47,7 +52,7 @@ def test_curve_window_is_partitioned(spark, sf001):
     assert row_windows
     for line in row_windows:
         spec = line.split("windowspecdefinition(", 1)[1]
-        assert spec.startswith("_b#") and ", _s#" in spec
+        assert spec.startswith("_part#")
 
 
 def _report_jobs():
