@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import exact_dedup, licenses, mixing, packing, passages, quality, sharding, similar, token_store, toxicity
+from areastats.llm import alignment, exact_dedup, html_text, licenses, mixing, packing, passages, quality, sharding, similar, token_store, toxicity
 from areastats.llm.license_texts import NOTICES
 from areastats.operators.reuse import work_folder
 
@@ -104,3 +104,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scores = toxicity_model(spark, docs, data_dir).scored(docs)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, without what surrounds it."""
+    texts = html_text.page_texts(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary meet in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.aligned_tokens(documents(spark, data_dir), *files)

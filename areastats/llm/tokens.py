@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time, which bounds the memory of a task.
-SLICE_BYTES = 8 << 20
-#: Distinct pieces a worker process remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+SLICE_BYTES = 2 << 20
+#: Bytes of pieces and their ids that a worker process remembers before it starts afresh.
+REMEMBERED_BYTES = 32 << 20
 
 LETTER, DIGIT, BREAK, SPACE, MARK, OTHER = 1, 2, 3, 4, 5, 0
 
@@ -124,7 +124,7 @@ class TextEncoder:
         pieces = pa.Array.from_buffers(
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts + start), buffer]
         ).dictionary_encode()
-        if len(self.pieces) > REMEMBERED_PIECES:
+        if self.pieces.nbytes + self.ids.nbytes + self.bounds.nbytes > REMEMBERED_BYTES:
             self._forget()
         known = pc.index_in(pieces.dictionary, value_set=self.pieces)
         if known.null_count:
