@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from areastats.operators.reuse import materialized
 from areastats.plans import benefits, checks, income, ingest, levy, maps
 from areastats.sources import files
-from areastats.sources.schemas import PROPERTY_SALES
 from areastats.sources.tables import read_table
 from areastats.streaming import sales as stream
 
@@ -95,12 +94,10 @@ def ingest_sales(spark: SparkSession, sales_files: str, table: str, quarantine:
 
 def sales_stream(spark: SparkSession, data: str, landing: str, state: str, files_per_batch: int) -> None:
     """Apply every landed change-record file to the current sales table and the levy counters, then stop."""
-    counters = [
-        stream.threshold_counter(read_table(spark, data, "postcodes"), read_table(spark, data, "constituencies")),
-        stream.monthly_counter(),
-    ]
-    records = stream.change_records(spark, landing, files_per_batch)
-    stream.run_until_caught_up(records, state, PROPERTY_SALES.fieldNames(), counters)
+    stream.update_current_sales(stream.change_records(spark, landing, files_per_batch), state)
+    changes, lookups = stream.sale_changes(spark, state), [read_table(spark, data, t) for t in ("postcodes", "constituencies")]
+    stream.update_counter(stream.levy_changes(changes, *lookups), stream.LEVY_GROUPS, f"{state}/levy_counts")
+    stream.update_counter(stream.monthly_changes(changes), stream.MONTH_GROUPS, f"{state}/monthly_counts")
 
 
 def _parser() -> argparse.ArgumentParser:

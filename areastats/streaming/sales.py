@@ -1,306 +1,162 @@
-"""Streaming upkeep of the current sales table and of levy counters.
-
-Monthly publications of add / change / delete records land as files; a
-Structured Streaming query reads them in micro-batches and, per batch
-(``foreachBatch``):
-
-1. resolves the batch against the current-sales state (latest record per
-   transaction, deletes kept as tombstones, partitioned by sale month) for the
-   keys the batch names, and rewrites only the sale months those records fall in;
-2. for each counter, turns the old and new record of every touched key into
-   -1 / +1 contributions, adds them to the previous counter version and writes
-   the next version plus the rows that changed.
-
-Progress is kept in the query's checkpoint.  Versions are named after the batch
-id and every step reads only versions older than its batch, so a batch that is
-re-run after a failure rewrites the same version with the same content; the
-resolution rule is a maximum, so replays and out-of-order arrival cannot change
-the result.  No watermark is used: a record published months late still
-updates the month of its sale.
+"""Streaming upkeep of current sales and of levy counters.
+
+Monthly publications of add, change and delete records land as files.  One query keeps
+the latest record of every transaction in Spark's keyed state and writes what each
+arrival changes: the record that no longer counts (``change`` -1) and the one that does
+now (+1).  The current sales are read straight from that state.
+
+Counters are queries of their own over the written changes.  They add up ``change`` per
+group, also in Spark's state, and write the groups that an arrival touched.
+
+Work per batch depends on what arrives, not on what is stored.  The newest record wins
+whatever the order of arrival, and no watermark drops late ones: a record published months
+late still updates the month of its sale.  Checkpoints hold state and progress, so a stopped
+query goes on where it was.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from areastats.operators.changes import latest_records
-from areastats.operators.impact import geocode, postcode_lookup, with_postcode_key
+from areastats.operators.changes import STATUS_PRECEDENCE
+from areastats.operators.impact import explode_thresholds, postcode_lookup, uprate, with_postcode_key
+from areastats.operators.reuse import materialized
 from areastats.plans import levy
-from areastats.plans.levy import late_publication
 from areastats.sources.schemas import PROPERTY_SALES
 
 KEY = "transaction_id"
-STATE = "state"
-
-
-# ------------------------------------------------------------------ storage
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _version_name(batch_id: int) -> str:
-    return f"version-{batch_id:012d}"
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest complete version under ``root`` (older than ``before`` if given)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("version-"):
-            continue
-        n = int(name.split("-", 1)[1])
-        if before is not None and n >= before:
-            continue
-        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or n > best[0]:
-            best = (n, status.getPath().toString())
-    return best[1] if best else None
-
-
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run under the session's checkpoint folder.
-
-    The base is ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    on a cluster it must be shared storage, so a missing setting is an error
-    there.  A local session without the setting gets a fresh local folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming state")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="areastats-")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-# ------------------------------------------------------------------ counters
-
-
-@dataclass(frozen=True)
-class Counter:
-    """A counter kept current from record changes.
-
-    ``contribute`` maps current records (deletes already removed) to rows of the
-    group columns plus measure columns, one row per unit of contribution.
-    """
-
-    name: str
-    groups: Sequence[str]
-    measures: Sequence[str]
-    contribute: Callable[[DataFrame], DataFrame]
-
-
-def _signed(counter: Counter, records: DataFrame, sign: int) -> DataFrame:
-    live = records.where(F.col("record_status") != F.lit("D"))
-    rows = counter.contribute(live)
-    return rows.select(*counter.groups, *[(F.col(m) * F.lit(sign)).alias(m) for m in counter.measures])
-
-
-def threshold_counter(
-    postcodes: DataFrame,
-    constituencies: DataFrame,
-    thresholds: Sequence[int] = levy.LEVY_THRESHOLDS,
-    year: str = levy.SALE_YEAR,
-    factor: float = levy.UPRATE_FACTOR,
-) -> Counter:
-    """High-value sales of ``year`` per (threshold, constituency name), lookups static."""
-    lookup = postcode_lookup(postcodes)
-
-    def contribute(records: DataFrame) -> DataFrame:
-        s = records.where(F.col("date").startswith(year)).withColumn(
-            "uprated_price", F.col("price").cast("double") * F.lit(float(factor))
-        )
-        s = with_postcode_key(s.where(F.col("uprated_price") >= F.lit(float(min(thresholds)))))
-        named = levy.named_areas(geocode(s, lookup), constituencies).where(F.col("constituency_name").isNotNull())
-        arr = F.array(*[F.lit(int(t)).cast("bigint") for t in thresholds])
-        hit = named.withColumn("threshold", F.explode(F.filter(arr, lambda t: F.col("uprated_price") >= t)))
-        return hit.select("threshold", "constituency_name", F.lit(1).cast("bigint").alias("num_sales"))
+TIME = "published_at"
+#: A record in the state, its time as microseconds.
+RECORD = T.StructType([T.StructField(f.name, T.LongType()) if f.name == TIME else f for f in PROPERTY_SALES.fields if f.name != KEY])
+#: Groups of the two counters.
+LEVY_GROUPS = ("threshold", "constituency_name")
+MONTH_GROUPS = ("sale_month",)
+
+CHANGE = T.StructField("change", T.IntegerType())
+CHANGES = T.StructType([*PROPERTY_SALES.fields, CHANGE])
+STATE_CHANGES = T.StructType([PROPERTY_SALES[KEY], *RECORD.fields, CHANGE])
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class LatestRecord(StatefulProcessor):
+    """Keeps the newest record of a transaction, deletes included, and reports what no longer counts and what does."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", RECORD)
+        self.time, self.status = RECORD.names.index(TIME), RECORD.names.index("record_status")
+
+    def _order(self, record: tuple) -> tuple:
+        return record[self.time], STATUS_PRECEDENCE.get(record[self.status], -1)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        stored = tuple(self.latest.get()) if self.latest.exists() else None
+        arrived = [tuple(row[name] for name in RECORD.names) for row in rows]
+        newest = max([stored, *arrived] if stored else arrived, key=self._order)
+        if newest is stored:
+            return
+        self.latest.update(newest)
+        for record, change in ((stored, -1), (newest, 1)):
+            if record and record[self.status] != "D":
+                yield Row(**dict(zip(STATE_CHANGES.names, (*key, *record, change))))
+
+    def close(self) -> None:
+        pass
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside use the state store that keyed state needs; the session's own setting returns after."""
+    own = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(PROVIDER)
+        else:
+            spark.conf.set(PROVIDER, own)
 
-    return Counter("threshold_counts", ["threshold", "constituency_name"], ["num_sales"], contribute)
 
+def change_records(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
+    """Landed change records (Parquet) as a stream, a few files per batch."""
+    return spark.readStream.schema(PROPERTY_SALES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
-def monthly_counter(threshold: int = levy.LEVY_THRESHOLDS[0], factor: float = levy.UPRATE_FACTOR) -> Counter:
-    """High-value sales per sale month, and how many of them were published late."""
 
-    def contribute(records: DataFrame) -> DataFrame:
-        hit = records.where(F.col("price").cast("double") * F.lit(float(factor)) >= F.lit(float(threshold)))
-        late = late_publication(F.col("date"), F.col("published_at"))
-        return hit.select(
-            F.substring("date", 1, 7).alias("sale_month"),
-            F.lit(1).cast("bigint").alias("num_sales"),
-            F.when(late, 1).otherwise(0).cast("bigint").alias("late_sales"),
+def update_current_sales(records: DataFrame, root: str) -> None:
+    """Apply all records that have arrived to the current sales under ``root``, then stop."""
+    timed = records.select(*PROPERTY_SALES.names).withColumn(TIME, F.coalesce(F.unix_micros(TIME), F.lit(0)))
+    changes = timed.groupBy(KEY).transformWithState(LatestRecord(), STATE_CHANGES, "Append", "None")
+    changes = changes.withColumn(TIME, F.timestamp_micros(TIME)).select(*CHANGES.names)
+    with _keyed_state(records.sparkSession):
+        query = (
+            changes.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start(f"{root}/changes", "parquet", "append")
         )
-
-    return Counter("monthly_high_value", ["sale_month"], ["num_sales", "late_sales"], contribute)
-
-
-# ------------------------------------------------------------------ batches
+    query.awaitTermination()
 
 
-MONTH = "_sale_month"
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current sales: one row per transaction whose newest record is not a delete, read from the stream's state."""
+    with _keyed_state(spark):
+        state = spark.read.format("statestore").option("stateVarName", "latest").load(f"{root}/_checkpoint")
+    current = state.select(f"key.{KEY}", "value.*").where(F.col("record_status") != "D")
+    return current.withColumn(TIME, F.timestamp_micros(TIME))
 
 
-def _month_of(date: Column) -> Column:
-    """State partition of a record: its sale month, or 'unknown'."""
-    return F.coalesce(F.substring(date, 1, 7), F.lit("unknown"))
+def sale_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes to the current sales under ``root`` as a stream."""
+    return spark.readStream.schema(CHANGES).parquet(f"{root}/changes")
 
 
-def state_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Current folder of every sale-month partition of the state (newest complete version having it)."""
-    fs, p = _fs(spark, f"{root}/{STATE}")
-    if not fs.exists(p):
-        return []
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    newest: dict[str, tuple[int, str]] = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("version-"):
-            continue
-        n = int(name.split("-", 1)[1])
-        if (before is not None and n >= before) or not fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
-            continue
-        for part in fs.listStatus(status.getPath()):
-            month = part.getPath().getName()
-            if part.isDirectory() and month.startswith(f"{MONTH}=") and n > newest.get(month, (-1, ""))[0]:
-                newest[month] = (n, part.getPath().toString())
-    return [path for _, path in sorted(newest.values())]
+def levy_changes(changes: DataFrame, postcodes: DataFrame, constituencies: DataFrame) -> DataFrame:
+    """Changes of ``num_sales`` per levy ``threshold`` and ``constituency_name``, sales of the levy's year."""
+    names = levy.constituency_names(constituencies).select(F.col("PCON24CD").alias("pcon"), F.col("PCON24NM").alias("constituency_name"))
+    # Joined once, so a batch meets a single small lookup.
+    areas = materialized(postcode_lookup(postcodes).join(names, "pcon").select(F.col("pcds").alias("postcode_key"), "constituency_name"))
+    sales = uprate(changes.where(F.col("date").startswith(levy.SALE_YEAR)), "price", levy.UPRATE_FACTOR, "uprated_price")
+    hit = explode_thresholds(with_postcode_key(sales), "uprated_price", levy.LEVY_THRESHOLDS).join(areas, "postcode_key")
+    return hit.select("threshold", "constituency_name", F.col("change").alias("num_sales"))
 
 
-def _read_state(spark: SparkSession, root: str, columns: Sequence[str], before: int | None = None) -> DataFrame | None:
-    paths = state_paths(spark, root, before)
-    if not paths:
-        return None
-    return spark.read.schema(PROPERTY_SALES).parquet(*paths).select(*columns)
+def monthly_changes(changes: DataFrame, threshold: int = levy.LEVY_THRESHOLDS[0]) -> DataFrame:
+    """Changes of ``num_sales`` and ``late_sales`` per ``sale_month``, high-value sales of all years."""
+    sales = uprate(changes, "price", levy.UPRATE_FACTOR, "uprated_price").where(F.col("uprated_price") >= threshold)
+    late = F.when(levy.late_publication(F.col("date"), F.col("published_at")), F.col("change")).otherwise(0)
+    return sales.select(F.substring("date", 1, 7).alias("sale_month"), F.col("change").alias("num_sales"), late.alias("late_sales"))
 
 
-def apply_batch(
-    batch: DataFrame,
-    batch_id: int,
-    root: str,
-    columns: Sequence[str],
-    counters: Sequence[Counter] = (),
-) -> None:
-    """Merge one micro-batch of change records into the state and the counters.
+def update_counter(changes: DataFrame, groups: Sequence[str], folder: str) -> None:
+    """Add all changes that have arrived to a counter, then stop.
 
-    The state holds the latest record per transaction (deletes as tombstones),
-    partitioned by sale month.  A batch rewrites only the months its resolved
-    records fall in, so a monthly publication, which mostly adds recent sales,
-    rewrites a few partitions instead of the whole table.  A record whose
-    change moved it to another month can leave an older copy behind in its
-    previous month; every reader resolves the state with the same latest-record
-    rule, so the copy never shows.
+    All columns but ``groups`` are added up.  Every batch writes the groups it touched, with their new
+    values, to a folder of its own; a batch that runs again after a failure replaces it.
     """
-    spark = batch.sparkSession
-    batch = batch.select(*columns).persist()
-    try:
-        newest = latest_records(batch, KEY, columns)
-        touched = newest.select(KEY)
-        prev_state = _read_state(spark, root, columns, before=batch_id)
-        before = newest.limit(0) if prev_state is None else latest_records(
-            prev_state.join(touched, KEY, "left_semi"), KEY, columns
-        )
-        after = latest_records(before.unionByName(newest), KEY, columns).withColumn(MONTH, _month_of(F.col("date")))
-        months = [r[0] for r in after.select(MONTH).distinct().collect()]
-        rewrite = after
-        if prev_state is not None and months:
-            kept = (
-                prev_state.withColumn(MONTH, _month_of(F.col("date")))
-                .where(F.col(MONTH).isin(months))
-                .join(touched, KEY, "left_anti")
-            )
-            rewrite = kept.unionByName(after)
-        target = f"{root}/{STATE}/{_version_name(batch_id)}"
-        # Tasks stay split by transaction id; each writes the months it holds, so a busy month is never one task.
-        rewrite.write.mode("overwrite").partitionBy(MONTH).parquet(target)
-        for counter in counters:
-            _apply_counter(spark, counter, before, after.drop(MONTH), batch_id, root)
-    finally:
-        batch.unpersist()
-
-
-def _apply_counter(
-    spark: SparkSession, counter: Counter, before: DataFrame, after: DataFrame, batch_id: int, root: str
-) -> None:
-    groups, measures = list(counter.groups), list(counter.measures)
-    delta = (
-        _signed(counter, after, +1)
-        .unionByName(_signed(counter, before, -1))
-        .groupBy(*groups)
-        .agg(*[F.sum(m).alias(m) for m in measures])
-    )
-    nonzero = F.lit(False)
-    for m in measures:
-        nonzero = nonzero | (F.col(m) != 0)
-    changed = delta.where(nonzero)
-    folder = f"{root}/{counter.name}"
-    prev_path = latest_version(spark, folder, before=batch_id)
-    totals = changed
-    if prev_path:
-        totals = spark.read.parquet(prev_path).unionByName(changed)
-    totals = totals.groupBy(*groups).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    totals.write.mode("overwrite").parquet(f"{folder}/{_version_name(batch_id)}")
-    updated = spark.read.parquet(f"{folder}/{_version_name(batch_id)}").join(
-        changed.select(*groups), groups, "left_semi"
-    )
-    updated.write.mode("overwrite").parquet(f"{folder}-updates/batch-{batch_id:012d}")
-
-
-# ------------------------------------------------------------------ queries
 
+    def write(updated: DataFrame, batch: int) -> None:
+        updated.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch}")
 
-def change_records(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of landed change-record files (Parquet), a few files per micro-batch."""
-    return spark.readStream.schema(PROPERTY_SALES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
-
-def run_until_caught_up(
-    records: DataFrame,
-    root: str,
-    columns: Sequence[str],
-    counters: Sequence[Counter] = (),
-    checkpoint: str | None = None,
-) -> None:
-    """Process everything available now, then stop; progress stays in the checkpoint."""
+    totals = changes.groupBy(*groups).agg(*[F.sum(c).cast("bigint").alias(c) for c in changes.columns if c not in groups])
     query = (
-        records.writeStream.foreachBatch(lambda df, i: apply_batch(df, i, root, columns, counters))
-        .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
+        .foreachBatch(write)
         .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
 
 
-def current_table(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """The current sales table: latest record per transaction over the state, tombstones dropped."""
-    state = _read_state(spark, root, columns)
-    if state is None:
-        return spark.createDataFrame([], PROPERTY_SALES).select(*columns)
-    return latest_records(state, KEY, columns).where(F.col("record_status") != F.lit("D")).select(*columns)
-
-
-def counter_table(spark: SparkSession, root: str, counter: Counter) -> DataFrame:
-    """Newest version of a counter, groups with a positive count only."""
-    path = latest_version(spark, f"{root}/{counter.name}")
-    if path is None:
-        nothing = spark.createDataFrame([], PROPERTY_SALES)
-        return _signed(counter, nothing, +1).groupBy(*counter.groups).agg(
-            *[F.sum(m).cast("bigint").alias(m) for m in counter.measures]
-        )
-    return spark.read.parquet(path).where(F.col(counter.measures[0]) > 0)
+def counter_table(spark: SparkSession, groups: Sequence[str], folder: str) -> DataFrame:
+    """The newest values of a counter, for groups that still have a sale."""
+    updates = spark.read.parquet(f"{folder}/updates")
+    counts = [c for c in updates.columns if c not in (*groups, "batch")]
+    newest = updates.groupBy(*groups).agg(F.max_by(F.struct(*counts), "batch").alias("_newest"))
+    return newest.select(*groups, "_newest.*").where("num_sales > 0")

@@ -102,8 +102,7 @@ def test_sales_stream_job_restarts(spark, sf0001, scratch_dir):
     for i, m in enumerate(months[half:], start=half):
         spark.read.parquet(m).write.parquet(f"{scratch_dir}/landing/{i:04d}")
     jobs.main(args, spark)
-    cols = PROPERTY_SALES.fieldNames()
-    got = stream.current_table(spark, state, cols)
     want = levy.current_sales_upsert(spark, sf0001)
-    assert got.count() == want.count()
-    assert got.exceptAll(want.select(*cols)).count() == 0
+    assert sorted(map(str, stream.current_table(spark, state).select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    counts = stream.counter_table(spark, stream.MONTH_GROUPS, f"{state}/monthly_counts")
+    assert sorted(counts.collect()) == sorted(levy.monthly_high_value_sales(spark, sf0001).collect())
