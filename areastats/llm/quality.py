@@ -18,8 +18,8 @@ from areastats.operators.reuse import materialized
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
-#: How much likelier a rule blames a bad document than a good one, at least.
-BLAME_RATIO = 50
+#: Documents that the first belief about a rule weighs as much as, whatever the size of the corpus.
+BELIEF_DOCUMENTS = 20
 
 
 def _within(value: Column, use) -> Column:
@@ -68,8 +68,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (any of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
-    (words in 8-word windows found twice or more), ``n_lines``, ``n_upper`` (capital letters)
-    and ``n_distinct_words``.
+    (words in 8-word windows found twice or more), ``n_lines``, ``n_upper`` (capital letters),
+    ``n_letters``, ``n_marked_words`` (words with a symbol) and ``n_distinct_words``.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, WORD_BREAKS), lambda w: w != "")
@@ -84,6 +84,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
         _repeat_words(F.col("_words")).cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.char_length(F.regexp_replace("_text", r"[^\p{Lu}]+", "")).cast("long").alias("n_upper"),
+        F.char_length(F.regexp_replace("_text", r"\P{L}+", "")).cast("long").alias("n_letters"),
+        F.size(F.filter("_words", lambda w: w.rlike(r"[#*$%&|<>]"))).cast("long").alias("n_marked_words"),
         F.size(F.array_distinct("_words")).cast("long").alias("n_distinct_words"),
     )
 
@@ -98,12 +100,17 @@ def _vote(bad: Column, good: Column) -> Column:
 
 
 def rule_votes() -> dict[str, Column]:
-    """Votes on the columns of :func:`text_measures`: 1 good, -1 bad, 0 abstains."""
+    """Votes on the columns of :func:`text_measures`: 1 good, -1 bad, 0 abstains.
+
+    Every kind of fault is seen by more than one rule, so the votes show which rules to believe.
+    """
     words = F.greatest("n_words", F.lit(1))
     chars = F.greatest("word_chars", F.lit(1))
     lines = F.greatest("n_lines", F.lit(1))
     return {
         "symbols": _vote(10 * F.col("n_symbols") > words, 50 * F.col("n_symbols") <= words),
+        "marked_words": _vote(8 * F.col("n_marked_words") > words, 50 * F.col("n_marked_words") <= words),
+        "letters": _vote(3 * F.col("n_letters") < 2 * chars, 10 * F.col("n_letters") >= 9 * chars),
         "capitals": _vote(10 * F.col("n_upper") > 3 * chars, 10 * F.col("n_upper") <= chars),
         "repeats": _vote(4 * F.col("n_repeat_words") > words, F.col("n_repeat_words") == 0),
         "lines": _vote((F.col("n_dup_lines") > 2) & (3 * F.col("n_dup_lines") > lines), F.col("n_dup_lines") == 0),
@@ -117,15 +124,14 @@ def rule_votes() -> dict[str, Column]:
 def fitted_rules(patterns: Mapping[tuple[int, ...], int], rounds: int = 200) -> tuple[float, list[dict[int, tuple[float, float]]]]:
     """Share of good documents, and for each rule the chance of each vote on good and on bad ones.
 
-    ``patterns`` counts documents by their votes.  Each rule knows one kind of fault: it
-    seldom blames a good document, but praises most bad ones, whose faults are others.
-    Expectation-maximisation starts from that belief and weighs it like as many
-    documents as there are.  A rule's blame always stays ``BLAME_RATIO`` times likelier on a bad
-    document, or a large group with one fault would pass for a kind of good ones.
+    ``patterns`` counts documents by their votes.  Expectation-maximisation starts from the belief that
+    rules seldom blame good documents and praise many bad ones, whose faults are others.  The belief weighs
+    like ``BELIEF_DOCUMENTS`` documents and is soon overruled by the votes: a rule whose blame others
+    contradict as often as not loses its say, and then their praise decides.
     """
     size = len(next(iter(patterns), ()))
     good = 0.85
-    belief = {1: (0.75, 0.7), 0: (0.24, 0.05), -1: (0.01, 0.25)}
+    belief = {1: (0.75, 0.6), 0: (0.2, 0.1), -1: (0.05, 0.3)}
     chances = [dict(belief) for _ in range(size)]
     total = sum(patterns.values())
     for _ in range(rounds if total else 0):
@@ -136,11 +142,9 @@ def fitted_rules(patterns: Mapping[tuple[int, ...], int], rounds: int = 200) ->
                 on_good = sum(n * sure[p] for p, n in patterns.items() if p[rule] == vote)
                 on_bad = sum(n * (1 - sure[p]) for p, n in patterns.items() if p[rule] == vote)
                 chances[rule][vote] = (
-                    (on_good + total * belief[vote][0]) / (goods + total),
-                    (on_bad + total * belief[vote][1]) / (total - goods + total),
+                    (on_good + BELIEF_DOCUMENTS * belief[vote][0]) / (goods + BELIEF_DOCUMENTS),
+                    (on_bad + BELIEF_DOCUMENTS * belief[vote][1]) / (total - goods + BELIEF_DOCUMENTS),
                 )
-            on_good, on_bad = chances[rule][-1]
-            chances[rule][-1] = (min(on_good, on_bad / BLAME_RATIO), on_bad)
         good = (goods + 1) / (total + 2)
     return good, chances
 

@@ -31,8 +31,8 @@ from areastats.operators.reuse import materialized
 COUNTERS = 1 << 20
 #: Classes whose texts are looked up by a broadcast list; more are joined by a shuffle.
 LISTED_CLASSES = 500_000
-#: Members of a group for each strip of its union.
-STRIP_MEMBERS = 512
+#: Classes of a group whose union is asked about at once.
+PART_MEMBERS = 16
 #: Counters sent in one row.
 STRIP = 1 << 14
 
@@ -249,54 +249,49 @@ def _shingles_of(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: i
 
 
 def _opened(cells: DataFrame, samples: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes from different groups that the groups' unions allow to be similar enough.
+    """Pairs of classes from different groups that the unions of their groups allow to be similar enough.
 
-    ``tested`` pairs are known; a group of one class is not asked about them again.
-    ``cells`` holds the rows that these pairs have not settled.
+    Large groups are asked about in parts of about ``PART_MEMBERS`` classes: the union of many would
+    hold nearly everything and rule out nothing.  ``tested`` pairs are known; a group of one class is
+    not asked about them again.  ``cells`` holds the rows that these pairs have not settled.
     """
+    inhabited = cells.select("class", "group").distinct()
+    sizes = inhabited.groupBy("group").agg(F.count("*").alias("_members"))
+    part = F.pmod(F.xxhash64("class"), F.ceil(F.col("_members") / PART_MEMBERS))
+    inhabited = inhabited.join(sizes, "group").select("class", F.xxhash64("group", part).alias("part"), (F.col("_members") == 1).alias("alone"))
+    inhabited = materialized(inhabited)
     row = Window.partitionBy("token")
     mixed = cells.withColumn("_mixed", F.min("group").over(row) != F.max("group").over(row)).where("_mixed")
-    mixed = materialized(mixed.select("token", "class", "size", "rest", "group"))
-    inhabited = materialized(cells.select("class", "group").distinct())
-    heads = inhabited.groupBy("group").agg(F.count("*").alias("_members"), F.min("class").alias("_first"))
-    # The cells of the matrix: groups by token, with the range of their members' sizes.
-    there = mixed.groupBy("token", F.col("group").alias("other")).agg(
+    mixed = materialized(mixed.select("token", "class", "size", "rest", "group").join(inhabited.drop("alone"), "class"))
+    # The cells of the matrix: parts of groups by token, with the range of their members' sizes.
+    there = mixed.groupBy("token", F.col("group").alias("_group"), F.col("part").alias("other")).agg(
         F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("most")
     )
     fits = (F.col("low") * percent <= F.col("size") * 100) & (F.col("high") * 100 >= F.col("size") * percent)
     fits &= _reachable("size", "rest", "low", "most", percent)
-    asked = mixed.join(there, "token").where(fits & (F.col("group") != F.col("other"))).select("class", "size", "other").distinct()
-    known = tested.select(F.col("a").alias("class"), F.col("b").alias("other"))
-    known = known.unionByName(tested.select(F.col("b").alias("class"), F.col("a").alias("other")))
-    alone = heads.where("_members = 1 and _first = `group`").select(F.col("group").alias("other"))
-    asked = materialized(asked.join(known.join(alone, "other", "left_semi"), ["class", "other"], "left_anti"))
-
-    # What a class has and no member of the group does is missing from every one of them.  The union of a
-    # large group is kept in strips by shingle, so that no list grows with the group.
-    strips = heads.select(F.col("group").alias("other"), F.ceil(F.col("_members") / STRIP_MEMBERS).cast("int").alias("strips"))
-    strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip")
-    in_strip = F.filter("sample", lambda x: F.pmod(x, F.col("strips")) == F.col("strip"))
-    part = F.when(F.col("strips") == 1, F.col("sample")).otherwise(in_strip).alias("part")
-    members = inhabited.select("class", F.col("group").alias("other")).join(asked.select("other").distinct(), "other")
-    members = materialized(members)
-    samples = materialized(samples.join(members.select("class").unionByName(asked.select("class")).distinct(), "class"))
-    union = members.join(strips, "other").join(samples, "class").select("other", "strips", "sample", strip)
-    union = union.select("other", "strip", part).groupBy("other", "strip").agg(F.collect_list("part").alias("parts"))
-    union = union.select("other", "strip", F.array_distinct(F.flatten("parts")).alias("union"))
-    own = asked.join(strips, "other").join(samples.select("class", "sample"), "class")
-    own = own.select("class", "other", "size", "strips", "sample", strip).select("class", "other", "size", "strip", part)
-    lacking = own.join(union, ["other", "strip"]).select("class", "other", "size", F.size(F.array_except("part", "union")).alias("n"))
-    counts = lacking.groupBy("class", "other", "size").agg(F.sum("n").alias("missing"))
-    qualify = counts.where(100 * F.col("missing") <= (100 - percent) * F.col("size")).select("class", "other")
+    met = mixed.join(there, "token").where(fits & (F.col("group") != F.col("_group"))).select("token", "class", "size", "rest", "other")
+    known = tested.unionByName(tested.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    alone = inhabited.where("alone").select(F.col("class").alias("b"), F.col("part").alias("other"))
+    known = known.join(alone, "b").select(F.col("a").alias("class"), "other")
+    asked = materialized(met.select("class", "size", "other").distinct().join(known, ["class", "other"], "left_anti"))
+
+    # What a class has and no member of the part does is missing from every one of them.
+    members = inhabited.select("class", F.col("part").alias("other")).join(asked.select("other").distinct(), "other")
+    union = members.join(samples.select("class", "sample"), "class").groupBy("other")
+    union = union.agg(F.array_distinct(F.flatten(F.collect_list("sample"))).alias("union"))
+    missing = F.size(F.array_except("sample", "union"))
+    compared = asked.join(samples.select("class", "sample"), "class").join(union, "other")
+    qualify = materialized(compared.where(100 * missing <= (100 - percent) * F.col("size")).select("class", "other"))
 
     inside = mixed.select(
         "token",
-        F.col("group").alias("other"),
+        F.col("part").alias("other"),
         F.col("class").alias("member"),
         F.col("size").alias("member_size"),
         F.col("rest").alias("member_rest"),
     )
-    pairs = mixed.join(qualify, "class").join(inside, ["token", "other"])
+    # Only tokens that the class shares with the part, and only parts that qualify, bring up members.
+    pairs = met.join(qualify, ["class", "other"]).join(inside, ["token", "other"])
     close = F.least("size", "member_size") * 100 >= F.greatest("size", "member_size") * percent
     close &= _reachable("size", "rest", "member_size", "member_rest", percent)
     pairs = pairs.where(close).select(*_ordered("class", "member")).distinct()

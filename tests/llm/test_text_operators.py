@@ -140,11 +140,6 @@ def test_quality_measures_and_votes(docs, empty):
     assert quality.judged(empty).count() == 0
 
 
-def test_one_fault_outweighs_praise():
-    good, chances = quality.fitted_rules({(1, 1, 1): 900, (-1, 1, 1): 60, (1, -1, 1): 40})
-    assert quality.likely_good((1, 1, 1), good, chances) > 0.5 > quality.likely_good((-1, 1, 1), good, chances)
-
-
 def test_exact_duplicates(docs, empty):
     groups = defaultdict(list)
     for i, text in texts(docs):
