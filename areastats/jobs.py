@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.operators.reuse import materialized
-from areastats.plans import benefits, checks, income, ingest, levy, maps
+from areastats.plans import benefits, checks, income, ingest, levy, maps, publish, revisions
 from areastats.sources import files
+from areastats.sources.schemas import CONSTITUENCIES, HOUSEHOLD_CENSUS
 from areastats.sources.tables import read_table
 from areastats.streaming import sales as stream
 
@@ -57,6 +58,8 @@ def levy_impact(spark: SparkSession, data: str, out: str) -> None:
         partition_by="threshold",
     )
     _print_rows("Sales at or above each threshold:", levy.threshold_overview(spark, data))
+    estimate = revisions.levy_housing_stock_estimate(spark, data)
+    _print_rows("Homes the levy would reach:", revisions.stock_totals(estimate).orderBy("threshold"))
 
 
 def income_shares(spark: SparkSession, data: str, out: str) -> None:
@@ -87,6 +90,24 @@ def map_layers(spark: SparkSession, data: str, out: str) -> None:
     _print_rows("Map join coverage:", maps.map_join_coverage(spark, data))
 
 
+def publish_maps(spark: SparkSession, data: str, out: str) -> None:
+    """Write all data files of the map pages, impact and household CSVs and three layers, and list them."""
+    _print_rows("Written:", publish.write_map_data(spark, data, out))
+
+
+def area_reference(spark: SparkSession, archives: str, members: str, names: str, hexes: str, census: str, out: str) -> None:
+    """Reconcile constituencies from source files: postcode archives, names, hex layout and census; write the lookup as well."""
+    postcodes = materialized(files.read_zipped_csv(spark, archives, members, ["pcds", "doterm", "pcon"]))
+    levy.postcode_lookup(postcodes).write.mode("overwrite").parquet(f"{out}/postcode_lookup")
+    table = revisions.area_reference(
+        files.read_feature_attributes(spark, names, CONSTITUENCIES),
+        postcodes,
+        files.read_hexjson(spark, hexes),
+        files.read_csv(spark, census, HOUSEHOLD_CENSUS),
+    )
+    table.write.mode("overwrite").parquet(f"{out}/constituency_reference")
+
+
 def ingest_sales(spark: SparkSession, sales_files: str, table: str, quarantine: str, published_at: str | None) -> None:
     """Append valid records of monthly sales files to the sales table and invalid ones to the quarantine."""
     ingest.ingest(ingest.read_sales_files(spark, sales_files, published_at, mark_malformed=True), table, quarantine)
@@ -109,10 +130,18 @@ def _parser() -> argparse.ArgumentParser:
         ("income-shares", income_shares),
         ("validate", validate),
         ("map-layers", map_layers),
+        ("publish-maps", publish_maps),
     ]:
         s = sub.add_parser(name, help=job.__doc__)
         s.add_argument("--data", required=True, help="folder holding <table>.parquet")
         s.add_argument("--out", required=True, help="output folder")
+    s = sub.add_parser("area-reference", help=area_reference.__doc__)
+    s.add_argument("--archives", required=True, help="path or glob of zip archives with postcode CSV files")
+    s.add_argument("--members", default="", help="folder prefix of the wanted files in the archives")
+    s.add_argument("--names", required=True, help="saved feature-service responses with constituency codes and names")
+    s.add_argument("--hexes", required=True, help="hex layout as JSON")
+    s.add_argument("--census", required=True, help="household composition CSV with a header")
+    s.add_argument("--out", required=True, help="output folder")
     s = sub.add_parser("ingest-sales", help=ingest_sales.__doc__)
     s.add_argument("--files", required=True, help="path or glob of headerless monthly sales CSV files")
     s.add_argument("--table", required=True, help="sales table (Parquet) to append to")
@@ -131,6 +160,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(f"areastats-{args.job}").getOrCreate()
     if args.job == "ingest-sales":
         ingest_sales(spark, args.files, args.table, args.quarantine, args.published_at)
+    elif args.job == "area-reference":
+        area_reference(spark, args.archives, args.members, args.names, args.hexes, args.census, args.out.rstrip("/"))
     elif args.job == "sales-stream":
         sales_stream(spark, args.data, args.landing, args.state, args.files_per_batch)
     else:
@@ -140,5 +171,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             "income-shares": income_shares,
             "validate": validate,
             "map-layers": map_layers,
+            "publish-maps": publish_maps,
         }[args.job]
         run(spark, args.data, args.out.rstrip("/"))

@@ -7,7 +7,7 @@ written to a quarantine location for inspection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.sources.schemas import TABLES
@@ -76,16 +76,33 @@ def microdata_checks(households: DataFrame, persons: DataFrame) -> DataFrame:
     return household_checks(households, persons).unionByName(person_checks(households, persons))
 
 
-def failing_households(households: DataFrame) -> DataFrame:
-    """Household rows failing a value check, with the first failed check as the reason."""
+def failing_households(households: DataFrame, persons: DataFrame) -> DataFrame:
+    """Household rows that fail a check, with the first that they fail as ``reason``.
+
+    Of identical rows, one is no repetition and fails only for other reasons; rows that share an id
+    but differ all fail.
+    """
     w, inc, snap = F.col("household_weight"), F.col("household_market_income"), F.col("snap")
+    same_id = Window.partitionBy("household_id")
+    row = F.xxhash64(*households.columns)
+    marked = households.withColumns(
+        {
+            "_differs": F.min(row).over(same_id) != F.max(row).over(same_id),
+            "_again": F.row_number().over(same_id.orderBy(row)) > 1,
+        }
+    )
+    peopled = persons.select(F.col("person_household_id").alias("household_id"), F.lit(True).alias("_peopled")).distinct()
     reason = (
-        F.when(F.col("congressional_district_geoid").isNull(), "null_geoid")
+        F.when(F.col("_differs"), "conflicting_id")
+        .when(F.col("_again"), "repeated_identical")
+        .when(F.col("congressional_district_geoid").isNull(), "null_geoid")
         .when(w.isNull() | F.isnan(w) | (w <= 0), "nonpositive_weight")
         .when(inc.isNull() | F.isnan(inc), "bad_income")
         .when(snap.isNull() | F.isnan(snap), "bad_snap")
+        .when(F.col("_peopled").isNull(), "without_persons")
     )
-    return households.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    found = marked.join(peopled, "household_id", "left").withColumn("reason", reason)
+    return found.where(F.col("reason").isNotNull()).select(*households.columns, "reason")
 
 
 def orphan_persons(households: DataFrame, persons: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def orphan_persons(households: DataFrame, persons: DataFrame) -> DataFrame:
 def write_quarantine(households: DataFrame, persons: DataFrame, path: str) -> None:
     """Write failing household rows and orphan person rows under ``path`` as Parquet."""
     base = path.rstrip("/")
-    failing_households(households).write.mode("overwrite").parquet(f"{base}/households")
+    failing_households(households, persons).write.mode("overwrite").parquet(f"{base}/households")
     orphan_persons(households, persons).write.mode("overwrite").parquet(f"{base}/persons")
 
 
