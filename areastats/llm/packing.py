@@ -153,3 +153,16 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, nearly_full: int
     before = F.expr("aggregate(slice(items, 1, _place), 0L, (total, item) -> total + item.length)")
     each = bins.select("bin", "items", F.posexplode("items").alias("_place", "_item"))
     return each.select("_item.*", F.col("bin").alias("sequence_id"), before.alias("offset"))
+
+
+def packed_tokens(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Like :func:`packed`, with the ``ids`` of every piece, so the result can be trained on.
+
+    ``pieces`` come from :func:`token_pieces` with ids.  Only their sizes take part in the packing; the ids
+    are joined to the places at the end.
+    """
+    kept = materialized(pieces.withColumn("_key", F.monotonically_increasing_id()))
+    # The key stands in for the document's id, which rows may share.
+    sizes = kept.select(F.col("_key").alias("doc_id"), "piece", "start", "length", "ids_crc32")
+    places = packed(sizes, capacity).select(F.col("doc_id").alias("_key"), "sequence_id", "offset")
+    return kept.join(places, "_key").drop("_key")
