@@ -15,18 +15,21 @@ from areastats.operators.reuse import materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier clean than toxic."""
+    """Documents that are likelier clean than toxic; a NULL text is scored like an empty one."""
     scored = queries.toxicity_model(spark, docs, sf_dir).scored(docs)
     return scored.where("score < 0.5").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, that with the largest id; NULL and empty texts are one text."""
     return exact_dedup.without_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles, that with the smallest id.
+
+    Documents without words are like no other and stay.
+    """
     return similar.without_similar(docs, words=5, percent=80)
 
 
@@ -37,9 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"), end_id=2)
-    return packing.packed(pieces)
+    """Token ids of every piece of every document, with its place in sequences of 1024 tokens.
+
+    An empty or NULL text is a piece of one token, its end sign.
+    """
+    pieces = packing.token_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"), end_id=2, with_ids=True)
+    return packing.packed_tokens(pieces)
 
 
 STAGES = [
