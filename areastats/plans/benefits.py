@@ -29,6 +29,7 @@ from areastats.functions.numbers import (
 )
 from areastats.operators.entities import drop_copies, rollup_members
 from areastats.operators.reuse import materialized
+from areastats.operators.summaries import approximate_quantiles
 from areastats.operators.weighted import calibrate_to_total, weighted_median, weighted_quantiles
 from areastats.sources.tables import read_table
 
@@ -199,8 +200,8 @@ def median_income_by_district(households: DataFrame, method: str = "inverted_cdf
 
 
 def approx_median_income_by_district(households: DataFrame) -> DataFrame:
-    """Weighted median income per district from a value histogram and one refined bucket."""
-    q = weighted_quantiles(
+    """Weighted median income per district from mergeable summaries, its rank within a hundredth of the middle."""
+    q = approximate_quantiles(
         recipient_households(households),
         "household_market_income",
         "household_weight",
@@ -480,7 +481,7 @@ def district_median_income_midpoint(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_district_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted median recipient income per district, histogram-first plan."""
+    """Approximate weighted median recipient income per district."""
     return approx_median_income_by_district(read_table(spark, data_dir, "households"))
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.functions.numbers import safe_ratio
-from areastats.operators.weighted import cumulative_share, weighted_quantiles
+from areastats.operators.summaries import approximate_quantiles
+from areastats.operators.weighted import cumulative_share
 from areastats.sources.schemas import PERSON_MONTH
 from areastats.sources.tables import read_microdata, read_table, table_path
 
@@ -195,11 +196,11 @@ def income_bands(
 
 
 def ratio_deciles(person_month: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Weighted deciles of recipients' gross income ratio."""
+    """Approximate weighted deciles of recipients' gross income ratio, each rank within a hundredth."""
     rows = in_period(person_month, period).where(
         (F.col("snap") > 0) & F.col(GROSS).isNotNull() & (F.col("weight") > 0)
     )
-    q = weighted_quantiles(rows, GROSS, "weight", [i / 10 for i in range(1, 10)])
+    q = approximate_quantiles(rows, GROSS, "weight", [i / 10 for i in range(1, 10)])
     return q.select("p", F.col(GROSS).alias("ratio"))
 
 
