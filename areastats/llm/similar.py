@@ -197,7 +197,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     row = Window.partitionBy("token")
     cells = sets.where("tokens is not null").select("class", F.col("n_shingles").alias("size"), F.posexplode("tokens").alias("at", "token"))
     cells = cells.withColumn("low", F.min("class").over(row)).withColumn("high", F.max("class").over(row)).where("low != high")
-    cells = cells.withColumn("rest", F.col("size") - F.col("at")).drop("at").distinct()
+    cells = cells.withColumn("rest", F.col("size") - F.col("at")).drop("at", "low", "high").distinct()
+    # Similar sets are of similar size, so a cell matters only if the next smaller or larger class of its row is.
+    by_size = row.orderBy("size", "class")
+    smaller = F.lag("size").over(by_size) * 100 >= F.col("size") * percent
+    larger = F.lead("size").over(by_size) * percent <= F.col("size") * 100
+    cells = cells.withColumn("alike", smaller | larger).where("alike").drop("alike")
+    cells = cells.withColumn("low", F.min("class").over(row)).withColumn("high", F.max("class").over(row))
 
     # In each row, every class is compared with the two of about its size that come first by two orders.
     # The first order prefers classes with few rarer shingles: of near copies, that which the others come from.
