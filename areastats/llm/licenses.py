@@ -8,7 +8,7 @@ it shares a band with a probability of at least ``CERTAINTY``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from math import ceil, log
 
 import numpy as np
@@ -31,7 +31,7 @@ def _words(text: str) -> np.ndarray:
 class Templates:
     """Templates of similar length, with the windows and bands that find them."""
 
-    def __init__(self, level: int, named: Mapping[str, np.ndarray], share: float):
+    def __init__(self, level: int, named: Mapping[tuple[str, int], np.ndarray], share: float):
         self.named, self.share = named, share
         self.stride = max(1, 1 << (level - 1)) if level else 1
         #: Whole strides, so that any run as long as a template lies inside one window.
@@ -66,20 +66,21 @@ class Templates:
         return begins[hit]
 
 
-def template_levels(texts: Mapping[str, str], share: float) -> list[Templates]:
-    """Templates by the power of two that holds their number of shingles."""
-    levels: dict[int, dict[str, np.ndarray]] = {}
-    for name, text in texts.items():
-        shingles = np.unique(shingle_hashes(_words(text), SHINGLE_WORDS))
-        if len(shingles):
-            levels.setdefault((len(shingles) - 1).bit_length(), {})[name] = shingles
+def template_levels(texts: Mapping[str, str | Sequence[str]], share: float) -> list[Templates]:
+    """Templates, named by licence and number, by the power of two that holds their number of shingles."""
+    levels: dict[int, dict[tuple[str, int], np.ndarray]] = {}
+    for name, wordings in texts.items():
+        for i, text in enumerate([wordings] if isinstance(wordings, str) else wordings):
+            shingles = np.unique(shingle_hashes(_words(text), SHINGLE_WORDS))
+            if len(shingles):
+                levels.setdefault((len(shingles) - 1).bit_length(), {})[name, i] = shingles
     return [Templates(level, named, share) for level, named in sorted(levels.items())]
 
 
-def license_mentions(docs: DataFrame, texts: Mapping[str, str], share: float = 0.8) -> DataFrame:
+def license_mentions(docs: DataFrame, texts: Mapping[str, str | Sequence[str]], share: float = 0.8) -> DataFrame:
     """Licences that documents hold: ``doc_id``, ``license``, ``first_word`` and ``containment``.
 
-    ``texts`` maps names to template texts, a small set that every task gets.  A
+    ``texts`` maps each name to a template text or several, a small set that every task gets.  A
     document holds a template if a window has at least ``share`` of its distinct five-word
     shingles; case and punctuation do not count.  There is one row for each document and
     licence, with the window that holds most (the first of several): ``first_word`` is where it
@@ -124,7 +125,7 @@ def _verified(shingles: np.ndarray, begin: int, ends: np.ndarray, level: Templat
     text = int(np.searchsorted(ends, begin, "right")) - 1
     while text < len(ends) - 1 and ends[text] < last:
         part = slice(max(begin, int(ends[text])), min(last, int(ends[text + 1])))
-        for name, wanted in level.named.items():
+        for (name, _), wanted in level.named.items():
             there = np.isin(shingles[part], wanted)
             held = len(np.unique(shingles[part][there])) / len(wanted)
             if held >= level.share:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import alignment, exact_dedup, html_text, licenses, mixing, packing, passages, quality, sharding, similar, token_store, toxicity
-from areastats.llm.license_texts import NOTICES
+from areastats.llm.license_texts import license_wordings
 from areastats.operators.reuse import work_folder
 
 SHARDS = 24
@@ -84,8 +84,8 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence notices that documents hold."""
-    return licenses.license_mentions(documents(spark, data_dir), NOTICES)
+    """Licences that documents state by name, by notice or by their full text."""
+    return licenses.license_mentions(documents(spark, data_dir), license_wordings())
 
 
 def held_out() -> Column:
