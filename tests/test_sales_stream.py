@@ -14,7 +14,7 @@ def _land(spark, folder, *records):
     """Write made-up records: transaction, price, status and day of publication."""
     rows = []
     for key, price, status, day in records:
-        known = {"transaction_id": key, "price": price, "record_status": status, "published_at": datetime(2024, 1, day), "date": "2024-01-01 00:00"}
+        known = {"transaction_id": key, "price": price, "record_status": status, "published_at": datetime(2024, 1, day), "date": "2024-01-01 00:00", "postcode": "AB1 2CD"}
         rows.append(tuple(known.get(name) for name in PROPERTY_SALES.names))
     spark.createDataFrame(rows, PROPERTY_SALES).coalesce(1).write.mode("append").parquet(folder)
 
@@ -46,3 +46,21 @@ def test_state_needs_no_python_worker(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", f"{scratch_dir}/no-python")
     stream.update_current_sales(stream.change_records(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/state")
     assert _prices(spark, f"{scratch_dir}/state") == [("a", 2), ("b", 1)]
+
+
+def _counted(spark, scratch_dir, monkeypatch, changes_of, groups):
+    """The counter after each of two arrivals; the second lowers one price and adds a sale."""
+    landing, root, found = f"{scratch_dir}/landing", f"{scratch_dir}/state", []
+    for records in ([("a", 3_000_000, "A", 1), ("b", 3_000_000, "A", 1)], [("a", 100, "C", 2), ("b", 1_600_000, "C", 2), ("c", 1_600_000, "A", 2)]):
+        _land(spark, landing, *records)
+        with monkeypatch.context() as m:
+            m.setattr(spark.sparkContext, "pythonExec", f"{scratch_dir}/no-python")
+            stream.update_current_sales(stream.change_records(spark, landing), root)
+            stream.update_counter(changes_of(stream.sale_changes(spark, root)), groups, f"{root}/counter")
+            found.append(sorted(map(tuple, stream.counter_table(spark, groups, f"{root}/counter").collect())))
+    return found
+
+
+def test_month_counter_needs_no_python_worker(spark, scratch_dir, monkeypatch):
+    found = _counted(spark, scratch_dir, monkeypatch, stream.monthly_changes, stream.MONTH_GROUPS)
+    assert found == [[("2024-01", 2, 0)], [("2024-01", 2, 0)]]
