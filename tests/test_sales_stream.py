@@ -64,3 +64,10 @@ def _counted(spark, scratch_dir, monkeypatch, changes_of, groups):
 def test_month_counter_needs_no_python_worker(spark, scratch_dir, monkeypatch):
     found = _counted(spark, scratch_dir, monkeypatch, stream.monthly_changes, stream.MONTH_GROUPS)
     assert found == [[("2024-01", 2, 0)], [("2024-01", 2, 0)]]
+
+
+def test_levy_counter_needs_no_python_worker(spark, scratch_dir, monkeypatch):
+    postcodes = spark.sql("select 'AB1 2CD' pcds, 'E1' pcon")
+    names = spark.sql("select 'E1' PCON24CD, 'Northtown' PCON24NM")
+    found = _counted(spark, scratch_dir, monkeypatch, lambda c: stream.levy_changes(c, postcodes, names), stream.LEVY_GROUPS)
+    assert found == [[(1_500_000, "Northtown", 2), (2_000_000, "Northtown", 2)], [(1_500_000, "Northtown", 2)]]
