@@ -71,3 +71,25 @@ def test_levy_counter_needs_no_python_worker(spark, scratch_dir, monkeypatch):
     names = spark.sql("select 'E1' PCON24CD, 'Northtown' PCON24NM")
     found = _counted(spark, scratch_dir, monkeypatch, lambda c: stream.levy_changes(c, postcodes, names), stream.LEVY_GROUPS)
     assert found == [[(1_500_000, "Northtown", 2), (2_000_000, "Northtown", 2)], [(1_500_000, "Northtown", 2)]]
+
+
+def _counted_from_high_values(spark, scratch_dir, changes_of, groups):
+    """A counter after each of three arrivals, from a state of high-value sales alone, and all prices that it read."""
+    landing, root, found = f"{scratch_dir}/landing", f"{scratch_dir}/state", []
+    arrivals = [
+        [("a", 3_000_000, "A", 1), ("b", 100, "A", 3), ("c", 1_600_000, "A", 1)],
+        [("a", 100, "C", 2), ("b", 2_500_000, "C", 2)],  # a: now cheap; b: dear, but older than its cheap record
+        [("a", 4_000_000, "C", 1), ("b", 1_700_000, "C", 4), ("c", 1_600_000, "D", 2)],  # a: older than its cheap record
+    ]
+    for records in arrivals:
+        _land(spark, landing, *records)
+        stream.update_current_sales(stream.change_records(spark, landing, columns=stream.COUNTED), root, stream.high_value())
+        stream.update_counter(changes_of(stream.sale_changes(spark, root)), groups, f"{root}/counter")
+        found.append(sorted(map(tuple, stream.counter_table(spark, groups, f"{root}/counter").collect())))
+    return found, {r["price"] for r in spark.read.parquet(f"{root}/changes").collect()}
+
+
+def test_month_counter_reads_high_value_sales_only(spark, scratch_dir):
+    found, prices = _counted_from_high_values(spark, scratch_dir, stream.monthly_changes, stream.MONTH_GROUPS)
+    assert found == [[("2024-01", 2, 0)], [("2024-01", 1, 0)], [("2024-01", 1, 0)]]
+    assert prices == {3_000_000, 1_600_000, 1_700_000}
