@@ -93,3 +93,11 @@ def test_month_counter_reads_high_value_sales_only(spark, scratch_dir):
     found, prices = _counted_from_high_values(spark, scratch_dir, stream.monthly_changes, stream.MONTH_GROUPS)
     assert found == [[("2024-01", 2, 0)], [("2024-01", 1, 0)], [("2024-01", 1, 0)]]
     assert prices == {3_000_000, 1_600_000, 1_700_000}
+
+
+def test_levy_counter_reads_high_value_sales_only(spark, scratch_dir):
+    lookups = spark.sql("select 'AB1 2CD' pcds, 'E1' pcon"), spark.sql("select 'E1' PCON24CD, 'Northtown' PCON24NM")
+    found, prices = _counted_from_high_values(spark, scratch_dir, lambda c: stream.levy_changes(c, *lookups), stream.LEVY_GROUPS)
+    low, high = (1_500_000, "Northtown"), (2_000_000, "Northtown")
+    assert found == [[(*low, 2), (*high, 1)], [(*low, 1)], [(*low, 1)]]
+    assert prices == {3_000_000, 1_600_000, 1_700_000}
