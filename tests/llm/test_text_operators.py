@@ -60,6 +60,21 @@ def test_encoder_equals_the_tokenizer(name):
     assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_encoder_gives_the_tokenizer_few_texts_at_a_time():
+    """What the tokenizer returns is much larger than the ids, so one call must not hold a whole batch."""
+    encoder, calls = TextEncoder(tokenizer("byte_bpe_50k.json")), []
+
+    class Counted:
+        def __getattr__(self, name):
+            return lambda texts, **options: calls.append(len(texts)) or getattr(plain, name)(texts, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Counted()
+    texts = [f"漢{i}字" for i in range(1000)] * 2
+    found = [(ids, sizes) for _, ids, sizes in encoder.encode(pa.array(texts))]
+    assert np.concatenate([ids for ids, _ in found]).tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    assert calls and max(calls) <= 100
+
+
 def test_rank_codes_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], np.uint32)
     for size in range(len(numbers) + 1):
